@@ -186,8 +186,10 @@ def standard_scale_stats(clean: DataFrame, features: list[str] = FEATURES,
     long = unpivot_features(clean, features)
     per_site = long.groupBy(SITE, "feature").agg(
         F.count(F.lit(1)).alias("_n"), F.count("value").alias("_p"),
-        F.sum("value").alias("_s"), F.sum(F.col("value") * F.col("value")).alias("_ss"))
-    overall = per_site.groupBy("feature").agg(*[F.sum(c).alias(c) for c in ["_n", "_p", "_s", "_ss"]]) \
+        F.sum("value").alias("_s"), F.sum(F.col("value") * F.col("value")).alias("_ss"),
+        F.min("value").alias("_lo"), F.max("value").alias("_hi"))
+    overall = per_site.groupBy("feature").agg(*[F.sum(c).alias(c) for c in ["_n", "_p", "_s", "_ss"]],
+                                              F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi")) \
         .withColumn(SITE, F.lit(None).cast("string"))
     moments = join_null_safe(per_site.unionByName(overall), medians.select(SITE, "feature", "median"),
                              [SITE, "feature"])
@@ -198,8 +200,13 @@ def standard_scale_stats(clean: DataFrame, features: list[str] = FEATURES,
     mean = s / F.col("_n")
     var = F.greatest(ss / F.col("_n") - mean * mean, F.lit(0.0))
     std = F.sqrt(var)
-    return moments.select(SITE, "feature", mean.alias("center"),
-                          F.when(std == 0, F.lit(1.0)).otherwise(std).alias("scale"))
+    # The filled column is constant exactly when its smallest and largest values agree;
+    # test that directly rather than trusting a variance that rounding may leave just above 0.
+    lo = F.least(F.col("_lo"), F.when(miss > 0, m))
+    hi = F.greatest(F.col("_hi"), F.when(miss > 0, m))
+    constant = F.coalesce(lo == hi, F.lit(True))
+    return moments.select(SITE, "feature", F.when(constant, F.coalesce(lo, m)).otherwise(mean).alias("center"),
+                          F.when(constant | (std == 0), F.lit(1.0)).otherwise(std).alias("scale"))
 
 
 def balanced_weights(clean: DataFrame) -> DataFrame:

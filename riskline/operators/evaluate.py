@@ -39,7 +39,7 @@ def threshold_sweep(model_scores: DataFrame, training_runs: DataFrame) -> DataFr
             .withColumn("predicted", (F.col("probability") >= F.col("threshold")).cast("int")))
 
 
-def _counts_from(scored: DataFrame, keys: list[str], with_skipped: bool) -> DataFrame:
+def _counts_from(scored: DataFrame, keys: list[str], with_skipped: bool, extra=()) -> DataFrame:
     valid = valid_probability()
     pred = F.col("probability") >= F.col("threshold")
     y = F.col("label")
@@ -53,6 +53,7 @@ def _counts_from(scored: DataFrame, keys: list[str], with_skipped: bool) -> Data
         aggs.append(F.count_if(~valid).alias("skipped"))
     if "model_order" in scored.columns:
         aggs.append(F.min("model_order").alias("model_order"))
+    aggs.extend(extra)
     return scored.groupBy(*keys).agg(*aggs)
 
 
@@ -215,11 +216,10 @@ def threshold_sensitivity(model_scores: DataFrame, thresholds: list[float] = SLI
     s = distinct_scores(model_scores).where(valid_probability())
     ex = s.select("run_id", "model", "label", "probability",
                   F.explode(F.array(*[F.lit(float(t)) for t in thresholds])).alias("threshold"))
-    c = _counts_from(ex.drop("model_order") if "model_order" in ex.columns else ex,
-                     ["run_id", "model", "threshold"], False)
+    c = _counts_from(ex, ["run_id", "model", "threshold"], False,
+                     [F.count_if(F.col("probability") >= F.col("threshold")).alias("predicted_positive")])
     m = with_metrics(c)
-    return m.select("run_id", "model", "threshold", (F.col("fp") + F.col("tp")).alias("predicted_positive"),
-                    "tp", "recall", "accuracy")
+    return m.select("run_id", "model", "threshold", "predicted_positive", "tp", "recall", "accuracy")
 
 
 def score_quality_check(model_scores: DataFrame, screenings: DataFrame, training_runs: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ def tree_importance(model_params: DataFrame) -> DataFrame:
     p = distinct_params(model_params).where(F.col("model").isin(TREE_MODELS))
     w = Window.partitionBy("run_id", "model")
     p = p.select("run_id", "model", "feature", "position",
-                 (F.col("importance") / F.sum("importance").over(w)).alias("share"))
+                 F.try_divide(F.col("importance"), F.sum("importance").over(w)).alias("share"))
     return p.withColumn("rank", _rank("share", ["run_id", "model"]))
 
 

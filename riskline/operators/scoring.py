@@ -159,7 +159,9 @@ def logistic_runs(model_params: DataFrame, training_runs: DataFrame) -> DataFram
     per_run = p.groupBy("run_id").agg(
         F.first("intercept", ignorenulls=True).alias("intercept"),
         F.sort_array(F.collect_list(F.struct(
-            "position", "feature", "coefficient",
+            "position", "feature",
+            # A missing coefficient contributes nothing, as a missing center or scale is neutral.
+            F.coalesce("coefficient", F.lit(0.0)).alias("coefficient"),
             F.coalesce("center", F.lit(0.0)).alias("center"),
             F.when(F.coalesce("scale", F.lit(0.0)) == 0, F.lit(1.0)).otherwise(F.col("scale")).alias("scale")))
         ).alias("params"))
