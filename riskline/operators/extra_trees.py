@@ -1,0 +1,314 @@
+"""Extremely randomised trees (Geurts, Ernst and Wehenkel, 2006) as a Spark estimator.
+
+MLlib's forests always search for the best cut, so this family needs its own
+estimator.  All trees grow together, one level at a time, with two passes over
+the (persisted) training rows per level:
+
+1. every partition routes its rows through the forest built so far and
+   reduces them to partial statistics per (tree, node): row count, weighted
+   class sums, and the minimum and maximum of every feature; ``groupBy``
+   merges the partials;
+2. for each splittable node the driver draws ``maxFeatures`` candidate
+   features among those not constant in the node, and one uniform cut between
+   the node's minimum and maximum for each; partitions then count rows and
+   weighted classes left of every candidate cut, and ``groupBy`` merges them.
+
+The driver keeps the best candidate by weighted Gini decrease.  What reaches
+the driver is bounded by the forest (trees x nodes of one level), never by
+the row count.  Rows are scanned with NumPy inside ``mapInPandas`` (Arrow
+batches), and the forest so far travels as a broadcast variable.
+"""
+from __future__ import annotations
+
+import sys
+import json
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.ml import Estimator, Model
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.param.shared import HasFeaturesCol, HasLabelCol, HasPredictionCol, HasProbabilityCol, HasSeed, HasWeightCol
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
+
+
+# Task-side code of this module travels with the task, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+class _ExtraTreesParams(HasFeaturesCol, HasLabelCol, HasWeightCol, HasSeed, HasProbabilityCol, HasPredictionCol):
+    numTrees = Param(Params._dummy(), "numTrees", "number of trees", TypeConverters.toInt)
+    maxDepth = Param(Params._dummy(), "maxDepth", "maximum depth (root is depth 0)", TypeConverters.toInt)
+    minInstancesPerNode = Param(Params._dummy(), "minInstancesPerNode", "minimum rows in each child",
+                                TypeConverters.toInt)
+    maxFeatures = Param(Params._dummy(), "maxFeatures", "candidate features drawn per node", TypeConverters.toInt)
+
+    def __init__(self):
+        super().__init__()
+        self._setDefault(numTrees=300, maxDepth=8, minInstancesPerNode=2, maxFeatures=5, seed=42,
+                         featuresCol="features", labelCol="label", weightCol="weight",
+                         probabilityCol="probability", predictionCol="prediction")
+
+
+def route(x: np.ndarray, feat: np.ndarray, thr: np.ndarray, levels: int) -> np.ndarray:
+    """Node (heap index) of every row in every tree after ``levels`` levels: shape (trees, rows).
+
+    A row stops at a leaf (feature -1); ``x <= cut`` goes left.
+    """
+    trees, n = feat.shape[0], x.shape[0]
+    node = np.zeros((trees, n), dtype=np.int64)
+    t_idx = np.arange(trees)[:, None]
+    r_idx = np.arange(n)[None, :]
+    for _ in range(levels):
+        f = feat[t_idx, node]
+        split = f >= 0
+        v = x[r_idx, np.maximum(f, 0)]
+        right = v > thr[t_idx, node]
+        node = np.where(split, 2 * node + 1 + right, node)
+    return node
+
+
+def _node_groups(node_row: np.ndarray, first: int):
+    """Rows at depth >= first grouped by node: (sorted row positions, unique nodes, group starts)."""
+    pos = np.nonzero(node_row >= first)[0]
+    if pos.size == 0:
+        return None
+    order = pos[np.argsort(node_row[pos], kind="stable")]
+    nodes, starts = np.unique(node_row[order], return_index=True)
+    return order, nodes, starts
+
+
+def _batches(it, d):
+    for pdf in it:
+        if len(pdf) == 0:
+            continue
+        x = np.stack(pdf["x"].to_numpy()).astype(np.float64).reshape(len(pdf), d)
+        y = pdf["y"].to_numpy(dtype=np.float64)
+        w = pdf["w"].to_numpy(dtype=np.float64)
+        yield x, y, w
+
+
+def _stats_schema(d: int) -> StructType:
+    return StructType([StructField("t", IntegerType()), StructField("node", LongType()),
+                       StructField("n", LongType()), StructField("w0", DoubleType()),
+                       StructField("w1", DoubleType())]
+                      + [StructField(f"mn{j}", DoubleType()) for j in range(d)]
+                      + [StructField(f"mx{j}", DoubleType()) for j in range(d)])
+
+
+def _cut_schema(m: int) -> StructType:
+    return StructType([StructField("t", IntegerType()), StructField("node", LongType())]
+                      + [StructField(f"{p}{k}", DoubleType()) for k in range(m) for p in ("lc", "l0", "l1")])
+
+
+def _node_stats(data: DataFrame, bc, level: int, d: int) -> pd.DataFrame:
+    """Pass 1: per (tree, node) of ``level``: rows, weighted class sums, feature minima and maxima."""
+    first = (1 << level) - 1
+
+    def partials(it):
+        feat, thr = bc.value
+        for x, y, w in _batches(it, d):
+            node = route(x, feat, thr, level)
+            out = []
+            for t in range(feat.shape[0]):
+                g = _node_groups(node[t], first)
+                if g is None:
+                    continue
+                order, nodes, starts = g
+                xs, ws, ys = x[order], w[order], y[order]
+                cols = {"t": np.full(nodes.size, t, dtype=np.int32), "node": nodes,
+                        "n": np.diff(np.append(starts, order.size)),
+                        "w0": np.add.reduceat(ws * (1.0 - ys), starts),
+                        "w1": np.add.reduceat(ws * ys, starts)}
+                mn = np.minimum.reduceat(xs, starts, axis=0)
+                mx = np.maximum.reduceat(xs, starts, axis=0)
+                for j in range(d):
+                    cols[f"mn{j}"] = mn[:, j]
+                    cols[f"mx{j}"] = mx[:, j]
+                out.append(pd.DataFrame(cols))
+            if out:
+                yield pd.concat(out, ignore_index=True)
+
+    agg = [F.sum("n").alias("n"), F.sum("w0").alias("w0"), F.sum("w1").alias("w1")]
+    agg += [F.min(f"mn{j}").alias(f"mn{j}") for j in range(d)]
+    agg += [F.max(f"mx{j}").alias(f"mx{j}") for j in range(d)]
+    merged = data.mapInPandas(partials, _stats_schema(d)).groupBy("t", "node").agg(*agg)
+    return merged.toPandas()
+
+
+def _cut_counts(data: DataFrame, bc, level: int, d: int, m: int) -> pd.DataFrame:
+    """Pass 2: per (tree, node, candidate): rows and weighted class sums left of the cut."""
+    first = (1 << level) - 1
+
+    def partials(it):
+        feat, thr, cf, ct = bc.value
+        for x, y, w in _batches(it, d):
+            node = route(x, feat, thr, level)
+            out = []
+            for t in range(feat.shape[0]):
+                g = _node_groups(node[t], first)
+                if g is None:
+                    continue
+                order, nodes, starts = g
+                keep = cf[t, nodes, 0] >= 0
+                if not keep.any():
+                    continue
+                xs, ws, ys = x[order], w[order], y[order]
+                row_node = node[t][order]
+                f = cf[t, row_node]
+                c = ct[t, row_node]
+                left = (xs[np.arange(order.size)[:, None], np.maximum(f, 0)] <= c) & (f >= 0)
+                cols = {"t": np.full(nodes.size, t, dtype=np.int32), "node": nodes}
+                lc = np.add.reduceat(left.astype(np.float64), starts, axis=0)
+                l0 = np.add.reduceat(left * (ws * (1.0 - ys))[:, None], starts, axis=0)
+                l1 = np.add.reduceat(left * (ws * ys)[:, None], starts, axis=0)
+                for k in range(m):
+                    cols[f"lc{k}"], cols[f"l0{k}"], cols[f"l1{k}"] = lc[:, k], l0[:, k], l1[:, k]
+                out.append(pd.DataFrame(cols)[keep])
+            if out:
+                yield pd.concat(out, ignore_index=True)
+
+    agg = [F.sum(f"{p}{k}").alias(f"{p}{k}") for k in range(m) for p in ("lc", "l0", "l1")]
+    return data.mapInPandas(partials, _cut_schema(m)).groupBy("t", "node").agg(*agg).toPandas()
+
+
+def _gini_mass(w0, w1):
+    """Weighted node size times Gini impurity."""
+    tot = w0 + w1
+    with np.errstate(invalid="ignore", divide="ignore"):
+        g = np.where(tot > 0, tot * (1.0 - (w0 / tot) ** 2 - (w1 / tot) ** 2), 0.0)
+    return g
+
+
+class ExtraTreesClassifier(Estimator, _ExtraTreesParams, DefaultParamsReadable, DefaultParamsWritable):
+    """Binary extremely randomised trees on a vector column, with row weights; no bootstrap."""
+
+    def __init__(self, numTrees=300, maxDepth=8, minInstancesPerNode=2, maxFeatures=5, seed=42):
+        super().__init__()
+        self._set(numTrees=numTrees, maxDepth=maxDepth, minInstancesPerNode=minInstancesPerNode,
+                  maxFeatures=maxFeatures, seed=seed)
+
+    def _fit(self, dataset: DataFrame) -> "ExtraTreesModel":
+        trees, depth = self.getOrDefault("numTrees"), self.getOrDefault("maxDepth")
+        min_leaf, m = self.getOrDefault("minInstancesPerNode"), self.getOrDefault("maxFeatures")
+        rng = np.random.default_rng(self.getOrDefault("seed"))
+        spark = dataset.sparkSession
+        data = dataset.select(vector_to_array(F.col(self.getFeaturesCol())).alias("x"),
+                              F.col(self.getLabelCol()).cast("double").alias("y"),
+                              F.col(self.getWeightCol()).cast("double").alias("w")).persist()
+        try:
+            d = int(data.select(F.size("x")).first()[0])
+            m = min(m, d)
+            size = (1 << (depth + 1)) - 1
+            feat = np.full((trees, size), -1, dtype=np.int64)
+            thr = np.zeros((trees, size))
+            value = np.zeros((trees, size))
+            gain = np.zeros((trees, d))
+            for level in range(depth + 1):
+                bc = spark.sparkContext.broadcast((feat, thr))
+                stats = _node_stats(data, bc, level, d)
+                bc.unpersist()
+                if stats.empty:
+                    break
+                t = stats["t"].to_numpy()
+                nd = stats["node"].to_numpy()
+                n = stats["n"].to_numpy()
+                w0, w1 = stats["w0"].to_numpy(), stats["w1"].to_numpy()
+                with np.errstate(invalid="ignore", divide="ignore"):
+                    value[t, nd] = np.where(w0 + w1 > 0, w1 / (w0 + w1), 0.0)
+                if level == depth:
+                    break
+                mn = stats[[f"mn{j}" for j in range(d)]].to_numpy()
+                mx = stats[[f"mx{j}" for j in range(d)]].to_numpy()
+                cf = np.full((trees, size, m), -1, dtype=np.int64)
+                ct = np.zeros((trees, size, m))
+                splittable = (n >= 2 * min_leaf) & (w0 > 0) & (w1 > 0)
+                # Rows are visited in (tree, node) order so the draws do not depend on partitioning.
+                for i in np.lexsort((nd, t)):
+                    if not splittable[i]:
+                        continue
+                    free = np.nonzero(mx[i] > mn[i])[0]
+                    if free.size == 0:
+                        continue
+                    pick = rng.choice(free, size=min(m, free.size), replace=False)
+                    cuts = rng.uniform(mn[i, pick], mx[i, pick])
+                    cf[t[i], nd[i], :pick.size] = pick
+                    ct[t[i], nd[i], :pick.size] = cuts
+                if not (cf[:, :, 0] >= 0).any():
+                    break
+                bc = spark.sparkContext.broadcast((feat, thr, cf, ct))
+                cuts_df = _cut_counts(data, bc, level, d, m)
+                bc.unpersist()
+                key = {(a, b): i for i, (a, b) in enumerate(zip(t, nd))}
+                for row in cuts_df.itertuples(index=False):
+                    i = key[(row.t, row.node)]
+                    parent = _gini_mass(w0[i], w1[i])
+                    best, best_k = 0.0, -1
+                    for k in range(m):
+                        if cf[row.t, row.node, k] < 0:
+                            break
+                        lc = getattr(row, f"lc{k}")
+                        if lc < min_leaf or n[i] - lc < min_leaf:
+                            continue
+                        a0, a1 = getattr(row, f"l0{k}"), getattr(row, f"l1{k}")
+                        dec = parent - _gini_mass(a0, a1) - _gini_mass(w0[i] - a0, w1[i] - a1)
+                        if best_k < 0 or dec > best:
+                            best, best_k = dec, k
+                    if best_k >= 0:
+                        f = cf[row.t, row.node, best_k]
+                        feat[row.t, row.node] = f
+                        thr[row.t, row.node] = ct[row.t, row.node, best_k]
+                        gain[row.t, f] += max(best, 0.0)
+        finally:
+            data.unpersist()
+        per_tree = gain.sum(axis=1, keepdims=True)
+        with np.errstate(invalid="ignore", divide="ignore"):
+            shares = np.where(per_tree > 0, gain / per_tree, 0.0).mean(axis=0)
+        total = shares.sum()
+        importances = (shares / total if total > 0 else shares).tolist()
+        model = ExtraTreesModel()
+        model._set(featuresCol=self.getFeaturesCol(), probabilityCol=self.getProbabilityCol(),
+                   predictionCol=self.getPredictionCol(),
+                   forest=json.dumps({"feat": feat.tolist(), "thr": thr.tolist(), "value": value.tolist(),
+                                      "depth": depth}),
+                   featureImportances=importances)
+        return model
+
+
+class ExtraTreesModel(Model, HasFeaturesCol, HasProbabilityCol, HasPredictionCol,
+                      DefaultParamsReadable, DefaultParamsWritable):
+    """A fitted forest: the mean leaf share of the positive class over trees is the probability."""
+
+    forest = Param(Params._dummy(), "forest", "trees as JSON arrays", TypeConverters.toString)
+    featureImportances = Param(Params._dummy(), "featureImportances", "normalised impurity importances",
+                               TypeConverters.toListFloat)
+
+    def __init__(self):
+        super().__init__()
+        self._setDefault(featuresCol="features", probabilityCol="probability", predictionCol="prediction")
+
+    def importances(self) -> list[float]:
+        return list(self.getOrDefault("featureImportances"))
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        spec = json.loads(self.getOrDefault("forest"))
+        feat, thr = np.asarray(spec["feat"], dtype=np.int64), np.asarray(spec["thr"], dtype=np.float64)
+        value, depth = np.asarray(spec["value"], dtype=np.float64), int(spec["depth"])
+
+        @F.pandas_udf("double")
+        def forest_probability(xs: pd.Series) -> pd.Series:
+            if len(xs) == 0:
+                return pd.Series([], dtype="float64")
+            x = np.stack(xs.to_numpy()).astype(np.float64)
+            node = route(x, feat, thr, depth)
+            return pd.Series(value[np.arange(feat.shape[0])[:, None], node].mean(axis=0))
+
+        p = forest_probability(vector_to_array(F.col(self.getFeaturesCol())))
+        out = dataset.withColumn("_et_p", p)
+        return (out.withColumn(self.getProbabilityCol(),
+                               array_to_vector(F.array(F.lit(1.0) - F.col("_et_p"), F.col("_et_p"))))
+                .withColumn(self.getPredictionCol(), (F.col("_et_p") >= 0.5).cast("double"))
+                .drop("_et_p"))

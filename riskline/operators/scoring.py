@@ -288,3 +288,41 @@ def site_band_mix(scored: DataFrame) -> DataFrame:
                        "risk_category").agg(F.count(F.lit(1)).alias("requests"))
     w = Window.partitionBy("site", "month")
     return g.withColumn("share", F.col("requests") / F.sum("requests").over(w))
+
+
+MODEL_SCORED_SCHEMA = ("request_id long, run_id long, site_code string, model string, probability double, "
+                       "risk_probability double, selected_threshold double, risk_category string, severity string, "
+                       "recommendation string, violations array<string>")
+
+
+def manifest_violations(df: DataFrame, spec: FeatureSpec, features: list[str]) -> Column:
+    """Manifest features (in order) whose model-ready value breaks the catalog bounds."""
+    checks = []
+    for f in features:
+        if f in bounded_numbers(spec):
+            lo, hi, whole = spec.bounds[f]
+            bad = violation_reason(model_value(df, spec, f), lo, hi, whole).isNotNull()
+            checks.append(F.when(bad, F.lit(f)))
+    if not checks:
+        return F.array().cast("array<string>")
+    return F.array_compact(F.array(*checks))
+
+
+def score_with_model(requests: DataFrame, model, features: list[str], family: str, band_messages: DataFrame,
+                     spec: FeatureSpec, high: float = HIGH_CUT) -> DataFrame:
+    """Score de-duplicated requests with a fitted pipeline over the given manifest."""
+    from pyspark.ml.functions import vector_to_array
+    ready = requests.select(
+        "request_id", "run_id", "site_code",
+        F.coalesce(F.col("threshold"), F.lit(DEFAULT_THRESHOLD)).alias("selected_threshold"),
+        manifest_violations(requests, spec, features).alias("violations"),
+        *[model_value(requests, spec, f).alias(f) for f in features])
+    out = model.transform(ready).select(
+        "request_id", "run_id", "site_code", F.lit(family).alias("model"),
+        vector_to_array("probability").getItem(1).alias("probability"), "selected_threshold", "violations")
+    out = out.withColumn("risk_probability", round_half_even(F.col("probability"), 4)) \
+        .withColumn("risk_category", band_of("probability", "selected_threshold", high))
+    msgs = F.broadcast(band_messages.select(F.col("band").alias("risk_category"), "severity", "recommendation"))
+    return out.join(msgs, "risk_category", "left").select(
+        "request_id", "run_id", "site_code", "model", "probability", "risk_probability", "selected_threshold",
+        "risk_category", "severity", "recommendation", "violations")

@@ -8,6 +8,7 @@ read back.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -324,3 +325,191 @@ def prediction_export(spark: SparkSession, base_dir: str, out_dir: str | None =
     path = os.path.join(run_dir(spark, "prediction_export", out_dir), "predictions")
     sinks.write_predictions(wide, manifests, path)
     return sinks.read_predictions(spark, path)
+
+
+# ---------------------------------------------------------------- model fitting and training
+
+def _catalog_features(spark, base_dir) -> tuple[list[str], list[str]]:
+    spec = _spec(spark, base_dir)
+    return spec.features, spec.fallback
+
+
+def _whole_cohort_fit(spark, base_dir, family: str):
+    from riskline.operators import models
+    clean = clean_cohort(spark, base_dir).checkpoint(eager=True)
+    features, _ = _catalog_features(spark, base_dir)
+    prep = models.learn_preparation(clean, features)
+    return clean, features, models.FITTERS[family](clean, prep)
+
+
+def _importance_rows(spark, features, values) -> DataFrame:
+    return spark.createDataFrame([(f, i + 1, v) for i, (f, v) in enumerate(zip(features, values))],
+                                 "feature string, position int, importance double")
+
+
+def fit_logistic(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Coefficients of the balanced C = 1 logistic model on the whole cleaned cohort, plus the intercept."""
+    _, features, model = _whole_cohort_fit(spark, base_dir, "logistic_regression")
+    lr = model.stages[-1]
+    rows = [(f, i + 1, float(c), abs(float(c))) for i, (f, c) in enumerate(zip(features, lr.coefficients.toArray()))]
+    rows.append(("(intercept)", 0, float(lr.intercept), None))
+    return spark.createDataFrame(rows, "feature string, position int, coefficient double, importance double")
+
+
+def _tree_fit(spark, base_dir, family):
+    from riskline.operators import models
+    _, features, model = _whole_cohort_fit(spark, base_dir, family)
+    return _importance_rows(spark, features, models.importances(model, family))
+
+
+def fit_random_forest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Impurity importances of the balanced random forest on the whole cleaned cohort."""
+    return _tree_fit(spark, base_dir, "random_forest")
+
+
+def fit_extra_trees(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Impurity importances of balanced extremely randomised trees on the whole cleaned cohort."""
+    return _tree_fit(spark, base_dir, "extra_trees")
+
+
+def fit_gradient_boosting(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Impurity importances of unweighted gradient boosting on the whole cleaned cohort."""
+    return _tree_fit(spark, base_dir, "gradient_boosting")
+
+
+def fit_svm(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Calibrated probability of every cleaned record under the balanced RBF-kernel SVM."""
+    from riskline.operators import models
+    clean, _, model = _whole_cohort_fit(spark, base_dir, "svm")
+    return models.positive_probability(model, clean, ["record_id", "label"])
+
+
+def _all_sites_config(spark, base_dir, run_id: int = 0):
+    from riskline.operators.training import RunConfig
+    features, _ = _catalog_features(spark, base_dir)
+    return RunConfig(run_id=run_id, features=features)
+
+
+def score_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fit the five families on the all-sites training split and score every test record once per model."""
+    from riskline.operators import models, training
+    cfg = _all_sites_config(spark, base_dir)
+    train, test, _ = training.split_cohort(clean_cohort(spark, base_dir), cfg)
+    prep = models.learn_preparation(train, cfg.features)
+    return training.score_families(training.fit_families(train, prep), test)
+
+
+def _run_configs(spark, base_dir) -> tuple[list, list[tuple[int, str]]]:
+    """Run configurations from training_runs, and (run_id, reason) for runs that cannot train."""
+    from riskline.operators.training import RunConfig, usable_features
+    known, fallback = _catalog_features(spark, base_dir)
+    configs, rejected = [], []
+    for r in _t(spark, base_dir, "training_runs").orderBy("run_id").collect():
+        feats = usable_features(list(r["features"] or []), known, fallback)
+        if len(feats) < 4:
+            rejected.append((r["run_id"], f"only {len(feats)} known features"))
+            continue
+        configs.append(RunConfig(run_id=r["run_id"], features=feats, site_code=r["site_code"],
+                                 created_at=r["created_at"], thresholds=list(r["thresholds"]),
+                                 floors=list(r["accuracy_floors"]), test_fraction=float(r["test_fraction"]),
+                                 seed=int(r["seed"])))
+    return configs, rejected
+
+
+def _train_many(spark, clean, configs, root, run_parallelism: int = 2):
+    """Train every configuration; returns (outcomes, rejected) with rejected = [(run_id, reason)]."""
+    from riskline.operators import training
+    clean = clean.checkpoint(eager=True)
+
+    def one(cfg):
+        try:
+            return training.train_run(spark, clean, cfg, root), None
+        except ValueError as e:
+            return None, (cfg.run_id, str(e))
+
+    with ThreadPoolExecutor(max_workers=max(1, run_parallelism)) as pool:
+        results = list(pool.map(one, configs))
+    return [o for o, _ in results if o is not None], [r for _, r in results if r is not None]
+
+
+def train_runs(spark: SparkSession, base_dir: str, out_dir: str | None = None):
+    """Train every training run; returns (results frame, outcomes, output folder)."""
+    from riskline.operators import training
+    root = run_dir(spark, "train_select_run", out_dir)
+    configs, rejected = _run_configs(spark, base_dir)
+    outcomes, failed = _train_many(spark, clean_cohort(spark, base_dir), configs, root)
+    spark.createDataFrame(rejected + failed, "run_id long, reason string").write.mode("errorifexists") \
+        .parquet(os.path.join(root, "rejected"))
+    results = training.results_frame(spark, [o.summary for o in outcomes])
+    return write_and_read(results, os.path.join(root, "results")), outcomes, root
+
+
+def train_select_run(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The whole training job per run: one row per trained run with its winner and holdout metrics."""
+    return train_runs(spark, base_dir, out_dir)[0]
+
+
+def train_model_comparison(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per run, model and threshold: holdout metrics of the five freshly fitted families."""
+    _, outcomes, root = train_runs(spark, base_dir, out_dir)
+    paths = [os.path.join(os.path.dirname(o.comparison_path), "comparison_table") for o in outcomes]
+    if not paths:
+        return spark.createDataFrame([], "run_id long, model string, model_order int, threshold double, "
+                                         "accuracy double, precision double, recall double, f1 double, "
+                                         "tn long, fp long, fn long, tp long")
+    return spark.read.parquet(*paths).select(*evaluate.COMPARISON_COLUMNS)
+
+
+def per_site_training(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Train and select separately for each site, with all features and the default sweep."""
+    from riskline.operators.training import RunConfig
+    features, _ = _catalog_features(spark, base_dir)
+    clean = clean_cohort(spark, base_dir)
+    sites = [r["site_code"] for r in clean.select("site_code").distinct().orderBy("site_code").collect()]
+    configs = [RunConfig(run_id=i, features=features, site_code=s) for i, s in enumerate(sites)]
+    outcomes, _ = _train_many(spark, clean, configs, run_dir(spark, "per_site_training", out_dir),
+                              run_parallelism=4)
+    rows = [(sites[o.summary["run_id"]], *[o.summary[k] for k in (
+        "best_model", "threshold", "accuracy", "precision", "recall", "f1", "tn", "fp", "fn", "tp",
+        "test_rows", "test_positives")]) for o in outcomes]
+    return spark.createDataFrame(rows, "site_code string, best_model string, threshold double, accuracy double, "
+                                       "precision double, recall double, f1 double, tn long, fp long, fn long, "
+                                       "tp long, test_rows long, test_positives long")
+
+
+def model_roundtrip(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Save the all-sites winner with its preprocessing, load it back, and score every clean record with both."""
+    from riskline.operators import models, training
+    clean = clean_cohort(spark, base_dir).checkpoint(eager=True)
+    cfg = _all_sites_config(spark, base_dir)
+    outcome = training.train_run(spark, clean, cfg, run_dir(spark, "model_roundtrip", out_dir))
+    loaded = training.load_model(outcome.model_path)
+    if models.model_features(loaded) != cfg.features:
+        raise AssertionError("loaded feature order differs from the saved manifest")
+    before = models.positive_probability(outcome.model, clean, ["record_id"]).withColumnRenamed(
+        "probability", "probability_before")
+    after = models.positive_probability(loaded, clean, ["record_id"]).withColumnRenamed(
+        "probability", "probability_after")
+    return before.join(after, "record_id")
+
+
+def score_with_winner_model(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Score requests with their run's saved winning model, whatever its family; band, advice, violations."""
+    from riskline.operators import training
+    _, outcomes, _ = train_runs(spark, base_dir, out_dir)
+    spec = _spec(spark, base_dir)
+    req = scoring.distinct_requests(_t(spark, base_dir, "score_requests"))
+    status = _t(spark, base_dir, "training_runs").select("run_id", "status")
+    req = req.join(status.where(F.col("status") == "completed").select("run_id"), "run_id")
+    msgs = _t(spark, base_dir, "band_messages")
+    parts = []
+    for o in outcomes:
+        model = training.load_model(o.model_path)
+        parts.append(scoring.score_with_model(req.where(F.col("run_id") == o.summary["run_id"]), model,
+                                              o.summary["features"], o.summary["best_model"], msgs, spec))
+    if not parts:
+        return spark.createDataFrame([], scoring.MODEL_SCORED_SCHEMA)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
