@@ -88,23 +88,31 @@ def fit_kernel_svm(train: DataFrame, d: int, gamma: float, weight_sum: float, co
     z = rff.transform(train).withColumn("_fold", F.pmod(F.xxhash64(F.lit(seed), "record_id"), F.lit(folds)))
     z = z.select("record_id", "label", "weight", "_fold", RFF_COL).persist()
     try:
-        fold_weight = {r["_fold"]: r["w"] for r in z.groupBy("_fold").agg(F.sum("weight").alias("w")).collect()}
+        per_fold = z.groupBy("_fold", "label").agg(F.sum("weight").alias("w"), F.count(F.lit(1)).alias("n")).collect()
+        fold_weight = {k: sum(r["w"] for r in per_fold if r["_fold"] == k) for k in range(folds)}
+        class_rows = {c: sum(r["n"] for r in per_fold if r["label"] == c) for c in (0, 1)}
+        # A fold can calibrate only when the other folds still hold both classes.
+        usable = [k for k in range(folds)
+                  if all(class_rows[c] - sum(r["n"] for r in per_fold if r["_fold"] == k and r["label"] == c) > 0
+                         for c in (0, 1))]
 
         def fit_fold(k):
             if k < 0:
                 return _svc(weight_sum).fit(z)
-            rest = z.where(F.col("_fold") != k)
-            return _svc(weight_sum - fold_weight.get(k, 0.0)).fit(rest)
+            return _svc(weight_sum - fold_weight[k]).fit(z.where(F.col("_fold") != k))
 
         # Like MLlib's cross-validation, the fold fits are independent jobs submitted side by side.
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            fitted = list(pool.map(fit_fold, [*range(folds), -1]))
+            fitted = list(pool.map(fit_fold, [*usable, -1]))
         final = fitted[-1]
         margins = None
-        for k, fold_model in enumerate(fitted[:-1]):
+        for k, fold_model in zip(usable, fitted[:-1]):
             held = fold_model.transform(z.where(F.col("_fold") == k)).select(
                 "label", vector_to_array(RAW_COL).getItem(1).alias("_m"))
             margins = held if margins is None else margins.unionByName(held)
+        if margins is None:
+            # Too few rows of a class for out-of-fold margins: calibrate on the final model's own margins.
+            margins = final.transform(z).select("label", vector_to_array(RAW_COL).getItem(1).alias("_m"))
         calib_input = margins.select("label", array_to_vector(F.array("_m")).alias(MARGIN_COL))
         calibrator = LogisticRegression(featuresCol=MARGIN_COL, labelCol="label", regParam=0.0,
                                         standardization=False, maxIter=200, tol=1e-10).fit(calib_input)
