@@ -225,3 +225,42 @@ def feature_missing_profile(clean: DataFrame, features: list[str] = FEATURES) ->
         F.struct(F.lit(f).alias("feature"), F.col(f).alias("missing")) for f in features])).alias("_kv"))
     return long.select(SITE, "_kv.feature", "records", "_kv.missing",
                        (F.col("_kv.missing") / F.col("records")).alias("missing_share"))
+
+
+def _interval_histograms(clean: DataFrame, cuts: DataFrame, scope_col, features: list[str]) -> DataFrame:
+    """Feature-value counts per (scope, interval, feature, value).
+
+    ``cuts`` has (scope, cuts): the ascending cut-off times of one scope.  A
+    row falls in interval k when it was received after cut k-1 and at or
+    before cut k; rows after the last cut belong to no cohort and are dropped.
+    """
+    j = clean.withColumn("_scope", scope_col).join(F.broadcast(cuts), "_scope")
+    k = F.size(F.filter("cuts", lambda c: c < F.col("received_at")))
+    j = j.withColumn("_k", k).where(F.col("_k") < F.size("cuts"))
+    return value_histogram(unpivot_features(j, features, keep=["_scope", "_k"]), ["_scope", "_k", "feature"], "value")
+
+
+def medians_as_of(clean: DataFrame, runs: DataFrame, features: list[str] = FEATURES) -> DataFrame:
+    """Exact median per (run, feature) over the run's cohort, 0 when the cohort has no value.
+
+    A run's cohort is the cleaned rows of its site (all sites when its site is
+    null) received at or before its ``created_at``.  Cohorts of one scope are
+    nested in time, so rows are counted once per interval between cut-offs,
+    and each run sums the small histograms of the intervals up to its own cut:
+    what is repeated per run is the value histogram, never the rows.
+    """
+    runs = runs.select("run_id", "site_code", "created_at").withColumn(
+        "_scope", F.coalesce(F.col("site_code"), F.lit("\u0000all")))
+    cuts = runs.groupBy("_scope").agg(F.array_sort(F.collect_set("created_at")).alias("cuts"))
+    per_site = _interval_histograms(clean, cuts.where(F.col("_scope") != "\u0000all"), F.col(SITE), features)
+    all_sites = _interval_histograms(clean, cuts.where(F.col("_scope") == "\u0000all"), F.lit("\u0000all"), features)
+    hist = per_site.unionByName(all_sites)
+    run_k = runs.join(F.broadcast(cuts), "_scope").select(
+        "run_id", "_scope", (F.array_position("cuts", F.col("created_at")) - 1).alias("_run_k"))
+    mine = hist.join(run_k, "_scope").where(F.col("_k") <= F.col("_run_k")) \
+        .groupBy("run_id", "feature", "_v").agg(F.sum("_c").alias("_c"))
+    med = exact_median(mine, ["run_id", "feature"], "value", histogram=True)
+    grid = runs.select("run_id").crossJoin(F.broadcast(
+        clean.sparkSession.createDataFrame([(f,) for f in features], "feature string")))
+    return grid.join(med, ["run_id", "feature"], "left").select(
+        "run_id", "feature", F.coalesce("median", F.lit(0.0)).alias("median"))

@@ -45,13 +45,32 @@ def cleaned_projection(df: DataFrame) -> DataFrame:
 
 def intake_clean(screenings: DataFrame) -> DataFrame:
     """Current cleaned version of every record whose current biopsy parses."""
-    cur = current_versions(screenings)
+    return clean_from_current(current_versions(screenings))
+
+
+def clean_from_current(cur: DataFrame) -> DataFrame:
+    """Cleaned rows of a current-records table (one row per record) whose biopsy parses."""
     return cleaned_projection(cur.where(is_number_text(LABEL)))
 
 
 def intake_quarantine(screenings: DataFrame) -> DataFrame:
     """Current versions that cannot train: biopsy pending (``?``) or unparseable."""
-    cur = current_versions(screenings)
+    return quarantine_from_current(current_versions(screenings))
+
+
+def merge_latest(current: DataFrame | None, rows: DataFrame) -> DataFrame:
+    """Upsert ``rows`` into a current-records table: per record, the version with the latest received_at.
+
+    Taking the latest per record is associative, commutative and idempotent,
+    so the result does not depend on batch sizes, batch order or a batch
+    applied twice; equal received_at means an exact copy.
+    """
+    both = rows if current is None else current.unionByName(rows)
+    return current_versions(both)
+
+
+def quarantine_from_current(cur: DataFrame) -> DataFrame:
+    """Rows of a current-records table that cannot train, with the reason."""
     return cur.where(~is_number_text(LABEL)).select(
         "record_id", clean_site("site_code").alias("site_code"), "received_at",
         "batch_id", "line_no", F.col(LABEL).alias("biopsy_raw"),

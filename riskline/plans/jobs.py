@@ -513,3 +513,22 @@ def score_with_winner_model(spark: SparkSession, base_dir: str, out_dir: str | N
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def fill_value_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per completed run and feature: stored logistic fill value, current cohort median, and their gap."""
+    runs = _t(spark, base_dir, "training_runs").where(F.col("status") == "completed")
+    params = (_t(spark, base_dir, "model_params").where(F.col("model") == "logistic_regression")
+              .dropDuplicates(["run_id", "feature"]).select("run_id", "feature", "fill_value"))
+    params = params.join(runs.select("run_id"), "run_id")
+    med = cohort.medians_as_of(clean_cohort(spark, base_dir), runs)
+    j = params.join(med, ["run_id", "feature"], "left")
+    cur = F.coalesce(F.col("median"), F.lit(0.0))
+    return j.select("run_id", "feature", "fill_value", cur.alias("current_median"),
+                    (cur - F.col("fill_value")).alias("drift"))
+
+
+def intake_upsert_current(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Current-records table built by restartable month-by-month upserts of the intake."""
+    from riskline.streaming.incremental import upsert_in_batches
+    return upsert_in_batches(_t(spark, base_dir, "screenings"), run_dir(spark, "intake_upsert_current", out_dir))

@@ -492,6 +492,24 @@ PREDICTION_EXPORT_SQL = f"""WITH {_SCORED}
 SELECT request_id, risk_probability, selected_threshold, risk_category, recommendation FROM result"""
 
 # Job name -> reference SQL.
+
+FILL_VALUE_DRIFT_SQL = f"""WITH {_CLEAN},
+long AS ({_union_long('clean', FEATURES, 'site_code, received_at')}),
+runs AS (SELECT run_id, site_code, created_at FROM training_runs WHERE status = 'completed'),
+params AS (SELECT DISTINCT run_id, feature, fill_value FROM model_params WHERE model = 'logistic_regression'),
+med AS (
+  SELECT r.run_id, l.feature, median(l.value) AS m
+  FROM runs r JOIN long l
+    ON (r.site_code IS NULL OR l.site_code = r.site_code) AND l.received_at <= r.created_at
+  GROUP BY r.run_id, l.feature)
+SELECT p.run_id, p.feature, p.fill_value, coalesce(m.m, 0.0) AS current_median,
+       coalesce(m.m, 0.0) - p.fill_value AS drift
+FROM params p JOIN runs USING (run_id) LEFT JOIN med m ON m.run_id = p.run_id AND m.feature = p.feature"""
+
+
+INTAKE_UPSERT_CURRENT_SQL = f"""WITH {_CURRENT}
+SELECT * FROM cur"""
+
 REFERENCE_SQL: dict[str, str] = {
     "intake_clean": INTAKE_CLEAN_SQL,
     "intake_quarantine": INTAKE_QUARANTINE_SQL,
@@ -538,4 +556,6 @@ REFERENCE_SQL: dict[str, str] = {
     "request_latency": REQUEST_LATENCY_SQL,
     "site_band_mix": SITE_BAND_MIX_SQL,
     "prediction_export": PREDICTION_EXPORT_SQL,
+    "fill_value_drift": FILL_VALUE_DRIFT_SQL,
+    "intake_upsert_current": INTAKE_UPSERT_CURRENT_SQL,
 }
