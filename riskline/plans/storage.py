@@ -8,17 +8,26 @@ concurrent or repeated runs never overwrite each other.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder (shared storage on a cluster)."""
-    d = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        raise ValueError("set spark.checkpoint.dir (shared storage) or pass out_dir explicitly")
-    return d
+    """The session's checkpoint folder (shared storage on a cluster).
+
+    Only a single-machine (``local``) session without one gets a fresh local
+    folder; on a cluster an unset ``spark.checkpoint.dir`` is an error.
+    """
+    sc = spark.sparkContext
+    d = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if d:
+        return d
+    if sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="riskline-"))
+        return sc.getCheckpointDir()
+    raise ValueError("set spark.checkpoint.dir (shared storage) or pass out_dir explicitly")
 
 
 def run_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
