@@ -57,8 +57,11 @@ def slices(batch: pa.RecordBatch, text: str = "text") -> Iterator[pa.RecordBatch
         start = end
 
 
-def word_hashes(texts: pa.Array, word_byte: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """``(first, hashes)``: text i has the words ``hashes[first[i]:first[i + 1]]``; null has none."""
+def find_words(texts: pa.Array, word_byte: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``(first, hashes, data, begin, end)``: text i has the words ``hashes[first[i]:first[i + 1]]``; null has none.
+
+    Word k is ``data[begin[k]:end[k]]``.
+    """
     texts = texts.cast(pa.large_string()).fill_null("")
     _, places, buffer = texts.buffers()
     places = np.frombuffer(places, np.int64)[texts.offset:texts.offset + len(texts) + 1]
@@ -86,7 +89,7 @@ def word_hashes(texts: pa.Array, word_byte: np.ndarray) -> tuple[np.ndarray, np.
         np.cumsum(_BYTE[data[low:high]] * _POWER[:high - low], out=sums[1:])
         hashes[at:to] = (sums[end[at:to] - low] - sums[begin[at:to] - low]) * _INVERSE[begin[at:to] - low]
         at = to
-    return np.searchsorted(begin, places), mix(hashes)
+    return np.searchsorted(begin, places), mix(hashes), data, begin, end
 
 
 def sequence_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -106,7 +109,7 @@ def shingle_sets(texts: pa.Array, word_byte: np.ndarray, width: int) -> Iterator
     A text of fewer words has its whole word sequence as its only shingle; one
     without words has none.
     """
-    first, hashes = word_hashes(texts, word_byte)
+    first, hashes, *_ = find_words(texts, word_byte)
     shingles = sequence_hashes(hashes, width)
     for low, high in zip(first[:-1].tolist(), first[1:].tolist()):
         if high - low >= width:
