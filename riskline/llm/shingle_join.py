@@ -22,7 +22,7 @@ Every comparison is exact.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache, partial
 from math import exp, sqrt
 
@@ -38,6 +38,8 @@ from riskline.plans.storage import run_dir, write_and_read
 WIDTH, PERCENT = 5, 75
 #: Bytes of a shingle's hash that are sent; the task it is sent to fixes more of it.
 KEPT = 6
+#: Places of the parity sketch that rules out most pairs before they are compared.
+PARITIES = 1024
 
 
 def set_name(shingles: np.ndarray) -> int:
@@ -60,6 +62,25 @@ def document_sets(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(partial(_measure, width=width), "doc_id long, n_shingles long, set_id long")
 
 
+def _by_part(names: np.ndarray, sizes: np.ndarray, owner: np.ndarray, part: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+    """A row for each part, with the shingles that go there and the sets that own them.
+
+    ``owner`` says which set a shingle belongs to, in rising order; ``columns``
+    describe the shingles.
+    """
+    order = np.argsort(part, kind="stable")
+    owner, part, columns = owner[order], part[order], [c[order] for c in columns]
+    rows, cuts = [], [*np.flatnonzero(np.diff(part, prepend=-1)).tolist(), len(part)]
+    for low, high in zip(cuts[:-1], cuts[1:]):
+        own, count = np.unique(owner[low:high], return_counts=True)
+        rows.append((int(part[low]), names[own].tobytes(), sizes[own].tobytes(), count.tobytes(), *(c[low:high].tobytes() for c in columns)))
+    fields = ["part", "names", "sizes", "counts", "keys", "holders"][:4 + len(columns)]
+    return pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], pa.binary() if k else pa.int32()) for k in range(len(fields))], fields)
+
+
+PARTS = "part int, names binary, sizes binary, counts binary, keys binary"
+
+
 def _deal(batches: Iterator[pa.RecordBatch], width: int, parts: int) -> Iterator[pa.RecordBatch]:
     """Deal each set's shingles out by hash; a set that came before is skipped."""
     seen: set[int] = set()
@@ -71,60 +92,74 @@ def _deal(batches: Iterator[pa.RecordBatch], width: int, parts: int) -> Iterator
                     seen.add(name)
                     sets.append(s)
                     names.append(name)
-            if not sets:
-                continue
-            keys, size = np.concatenate(sets), np.array([len(s) for s in sets], np.int32)
-            owner = np.repeat(np.arange(len(sets), dtype=np.int32), size)
-            part = ((keys >> np.uint64(48)) % np.uint64(parts)).astype(np.uint16)
-            order = np.argsort(part, kind="stable")
-            keys, owner, part = keys[order], owner[order], part[order]
-            names = np.array(names, np.int64)
-            rows = []
-            for low, high in zip(*(lambda cut: (cut[:-1], cut[1:]))([0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)])):
-                own, count = np.unique(owner[low:high], return_counts=True)
-                sent = np.ascontiguousarray(keys[low:high]).view(np.uint8).reshape(-1, 8)[:, :KEPT]
-                rows.append((int(part[low]), names[own].tobytes(), size[own].tobytes(), count.astype(np.int32).tobytes(), sent.tobytes()))
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), *[pa.binary()] * 4))], ["part", "names", "sizes", "counts", "keys"])
-
-
-def _shared(table: pa.Table) -> pa.Table:
-    """Of the shingles dealt to one part: those that two or more sets have, by set, with the number of holders."""
-    join = lambda c, t: np.frombuffer(b"".join(table.column(c).to_pylist()), t)
-    names, sizes, counts = join("names", np.int64), join("sizes", np.int32), join("counts", np.int32)
-    sent = join("keys", np.uint8).reshape(-1, KEPT)
-    keys = np.zeros((len(sent), 8), np.uint8)
-    keys[:, :KEPT] = sent
-    keys = keys.view(np.int64).ravel() | (table.column("part")[0].as_py() << 48)
-    once = np.zeros(len(names), bool)  # tasks may have sent copies of a set
-    once[np.unique(names, return_index=True)[1]] = True
-    keys = keys[np.repeat(once, counts)]
-    names, sizes, counts = names[once], sizes[once], counts[once]
-    order = np.argsort(keys)
-    run = np.concatenate([[0], np.cumsum(np.diff(keys[order]) != 0)]) if len(keys) else np.empty(0, np.int64)
-    holders = np.empty(len(keys), np.int32)
-    holders[order] = np.bincount(run)[run] if len(keys) else 0
-    shared = holders > 1
-    ends = np.concatenate([[0], np.cumsum(shared)])[np.concatenate([[0], np.cumsum(counts)])]
-    some = np.diff(ends) > 0
-    ends = pa.array(np.concatenate([[0], ends[1:][some]]).astype(np.int32))
-    return pa.table({"set_id": names[some], "n": sizes[some].astype(np.int64),
-                     "keys": pa.ListArray.from_arrays(ends, pa.array(keys[shared])),
-                     "holders": pa.ListArray.from_arrays(ends, pa.array(holders[shared]))})
+            if sets:
+                keys, size = np.concatenate(sets), np.array([len(s) for s in sets])
+                part = ((keys >> np.uint64(48)) % np.uint64(parts)).astype(np.int32)
+                yield _by_part(np.array(names), size, np.repeat(np.arange(len(sets)), size), part, keys.view(np.uint8).reshape(-1, 8)[:, :KEPT])
+
+
+def _joined(table: pa.Table, column: str, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(table.column(column).to_pylist()), kind)
+
+
+def _sharer(parts: int) -> Callable[[pa.Table], pa.Table]:
+    """Of the shingles dealt to one part, send on those that two or more sets have, by set."""
+
+    def shared(table: pa.Table) -> pa.Table:
+        names, sizes, counts = (_joined(table, c, np.int64) for c in ("names", "sizes", "counts"))
+        keys = np.zeros((counts.sum(), 8), np.uint8)
+        keys[:, :KEPT] = _joined(table, "keys", np.uint8).reshape(-1, KEPT)
+        keys = keys.view(np.int64).ravel() | (table.column("part")[0].as_py() << 48)
+        once = np.zeros(len(names), bool)  # tasks may have sent copies of a set
+        once[np.unique(names, return_index=True)[1]] = True
+        owner = np.repeat(np.arange(len(names)), counts)
+        keys, owner = keys[once[owner]], owner[once[owner]]
+        _, run, count = np.unique(keys, return_inverse=True, return_counts=True)
+        holders = count[run].astype(np.int32)
+        keys, owner, holders = keys[holders > 1], owner[holders > 1], holders[holders > 1]
+        return pa.Table.from_batches([_by_part(names, sizes, owner, (names[owner] % parts).astype(np.int32), keys, holders)])
+
+    return shared
+
+
+def _assembler(percent: int) -> Callable[[pa.Table], pa.Table]:
+    """Put the shared shingles of each set together, and keep sets that have enough of them."""
+
+    def assemble(table: pa.Table) -> pa.Table:
+        names, sizes, counts = (_joined(table, c, np.int64) for c in ("names", "sizes", "counts"))
+        order = np.argsort(np.repeat(names, counts), kind="stable")
+        keys, holders = _joined(table, "keys", np.int64)[order], _joined(table, "holders", np.int32)[order]
+        own, first, run = np.unique(names, return_index=True, return_inverse=True)
+        total = np.bincount(run, counts).astype(np.int64)
+        ends, sizes = np.cumsum(total), sizes[first]
+        chosen = np.flatnonzero(100 * total >= percent * sizes)
+        cuts = [(ends[k] - total[k], ends[k]) for k in chosen]
+        return pa.table({"set_id": own[chosen], "n": sizes[chosen], "keys": pa.array([keys[a:b] for a, b in cuts], pa.list_(pa.int64())),
+                         "holders": pa.array([holders[a:b] for a, b in cuts], pa.list_(pa.int32())), "parity": pa.array([parity(keys[a:b]) for a, b in cuts], pa.list_(pa.int64()))})
+
+    return assemble
+
+
+def parity(keys: np.ndarray) -> np.ndarray:
+    """Whether an odd number of keys falls into each of ``PARITIES`` places, as 64-bit words.
+
+    Each key that only one of two sets has changes one place, so the sets differ
+    in at least as many keys as in places.
+    """
+    place = words.mix(keys.view(np.uint64)) % np.uint64(PARITIES)
+    return np.packbits(np.bincount(place.astype(np.int64), minlength=PARITIES) % 2 == 1).view(np.int64)
 
 
 def linkable_sets(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
-    """``(set_id, n, keys, holders)``: sets that may link, with the shingles they share and how many sets hold each.
+    """``(set_id, n, keys, holders, parity)``: sets that may link, with the shingles they share and how many sets hold each.
 
     ``n`` counts all shingles of the set.  A linked set shares at least
     ``percent`` of its shingles, so sets that share fewer are left out.
     """
-    parts = min(2**16, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    dealt = docs.select(F.lit(None).cast("long").alias("doc_id"), F.col("text").cast("string")).mapInArrow(
-        partial(_deal, width=width, parts=parts), "part int, names binary, sizes binary, counts binary, keys binary")
-    shared = dealt.groupBy("part").applyInArrow(_shared, "set_id long, n long, keys array<long>, holders array<int>")
-    whole = shared.groupBy("set_id").agg(F.max("n").alias("n"), F.collect_list(F.struct("keys", "holders")).alias("p"))
-    whole = whole.select("set_id", "n", F.flatten("p.keys").alias("keys"), F.flatten("p.holders").alias("holders"))
-    return whole.where(100 * F.size("keys") >= percent * F.col("n"))
+    parts = min(2**15, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    dealt = docs.select(F.lit(None).cast("long").alias("doc_id"), F.col("text").cast("string")).mapInArrow(partial(_deal, width=width, parts=parts), PARTS)
+    shared = dealt.groupBy("part").applyInArrow(_sharer(parts), PARTS + ", holders binary")
+    return shared.groupBy("part").applyInArrow(_assembler(percent), "set_id long, n long, keys array<long>, holders array<int>, parity array<long>")
 
 
 def differences(n: int, other: int, percent: int) -> int:
@@ -221,11 +256,15 @@ def link_sets(sets: DataFrame, folder: str, percent: int = PERCENT) -> DataFrame
     labelled = met.join(known.withColumnRenamed("node", "set_id"), "set_id", "left").select("key", "set_id", "n", "shared", label)
     labelled = write_and_read(labelled, os.path.join(folder, "labelled"))
     apart = labelled.groupBy("key").agg(F.min("label").alias("l"), F.max("label").alias("h")).where("l <> h").select("key")
-    rest = write_and_read(labelled.join(apart, "key", "left_semi"), os.path.join(folder, "apart"))
+    rest = labelled.join(apart, "key", "left_semi").join(sets.select("set_id", "parity"), "set_id")
+    rest = write_and_read(rest, os.path.join(folder, "apart"))
     x, y = rest.alias("x"), rest.alias("y")
-    least = percent * (F.col("x.n") + F.col("y.n"))  # (100 + percent) times the shingles that a link has in common
-    pairs = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.label") < F.col("y.label"))
-                   & ((100 + percent) * F.least("x.shared", "y.shared") >= least))
+    total = F.col("x.n") + F.col("y.n")
+    enough = (100 + percent) * F.least("x.shared", "y.shared") >= percent * total
+    own = F.col("x.n") - F.col("x.shared") + F.col("y.n") - F.col("y.shared")  # differences that are known
+    apart_by = own + sum(F.bit_count(F.col("x.parity")[k].bitwiseXOR(F.col("y.parity")[k])) for k in range(PARITIES // 64))
+    near = (100 + percent) * apart_by <= (100 - percent) * total
+    pairs = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.label") < F.col("y.label")) & enough & near)
     pairs = pairs.select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct()
     more = write_and_read(_linked(pairs, sets, percent), os.path.join(folder, "more"))
     return connected_components(links.union(more), os.path.join(folder, "components"))
