@@ -21,12 +21,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskline.functions.joins import join_null_safe
+from riskline.plans.storage import shared_root
 
 
 def _checkpointed(df: DataFrame) -> DataFrame:
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        return df.persist()
+    """Fix the rows in shared storage: every later step must see the same ones."""
+    shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
 

@@ -165,8 +165,8 @@ def confusion_table(summary: DataFrame) -> DataFrame:
 
 
 def metric_text(c) -> F.Column:
-    """A 4-place metric in shortest decimal form ('0.8372', '0.5', '0')."""
-    s = F.format_string("%.4f", c)
+    """A 4-place metric in shortest decimal form ('0.8372', '0.5', '0'); null stays null."""
+    s = F.when(c.isNotNull(), F.format_string("%.4f", c))
     return F.regexp_replace(F.regexp_replace(s, "0+$", ""), r"\.$", "")
 
 

@@ -44,8 +44,15 @@ def cleaned_projection(df: DataFrame) -> DataFrame:
 
 
 def intake_clean(screenings: DataFrame) -> DataFrame:
-    """Current cleaned version of every record whose current biopsy parses."""
-    return clean_from_current(current_versions(screenings))
+    """Current cleaned version of every record whose current biopsy parses.
+
+    Each column's latest value is an aggregate of its own, so a job that uses a
+    few columns reads, parses and shuffles only those.
+    """
+    parsed = cleaned_projection(screenings)
+    latest = [F.max_by(c, "received_at").alias(c) for c in parsed.columns if c not in ("record_id", "received_at")]
+    current = parsed.groupBy("record_id").agg(F.max("received_at").alias("received_at"), *latest)
+    return current.where(F.col("label").isNotNull()).select(*parsed.columns)
 
 
 def clean_from_current(cur: DataFrame) -> DataFrame:
@@ -158,7 +165,10 @@ def late_arrival_report(screenings: DataFrame, late_days: int = 30) -> DataFrame
 
 
 def pending_label_turnaround(screenings: DataFrame) -> DataFrame:
-    """Per site: records with a pending receipt, those later labelled, and day statistics."""
+    """Per site: records with a pending receipt, those later labelled, and day statistics.
+
+    A site whose records never were pending has a row with zero counts.
+    """
     pend = F.coalesce(trim_spaces(LABEL) == F.lit(MISSING_TOKEN), F.lit(False))
     base = screenings.select("record_id", "received_at", "site_code",
                              pend.alias("_pending"), is_number_text(LABEL).alias("_labelled"))
@@ -169,13 +179,12 @@ def pending_label_turnaround(screenings: DataFrame) -> DataFrame:
         F.min(F.when(F.col("_labelled") & (F.col("received_at") > F.col("_pending_at")), F.col("received_at")))
         .alias("labelled_at"),
         F.min_by("site_code", "received_at").alias("_site"),
-    ).where(F.col("pending_at").isNotNull())
-    per_record = per_record.select(
-        clean_site("_site").alias("site"), "record_id",
+    ).select(
+        clean_site("_site").alias("site"), "record_id", "pending_at",
         ((F.unix_micros("labelled_at") - F.unix_micros("pending_at")) / F.lit(86_400e6)).alias("turnaround"),
     )
     counts = per_record.groupBy("site").agg(
-        F.count(F.lit(1)).alias("pending"),
+        F.count("pending_at").alias("pending"),
         F.count("turnaround").alias("resolved"),
         F.max("turnaround").alias("max_days"),
     )

@@ -255,7 +255,7 @@ def request_risk_display(scored: DataFrame) -> DataFrame:
     pct = F.rint(p * F.lit(100.0) * F.lit(100.0)) / F.lit(100.0)
     return scored.select(
         "request_id",
-        F.format_string("%.2f%%", pct).alias("probability_text"),
+        F.when(p.isNotNull(), F.format_string("%.2f%%", pct)).alias("probability_text"),
         F.format_string("%d%%", F.rint(F.col("selected_threshold") * F.lit(100.0)).cast("long")).alias("threshold_text"),
         F.when(p.isNotNull(), F.least(F.greatest(p, F.lit(0.0)), F.lit(1.0))).alias("progress"),
     )

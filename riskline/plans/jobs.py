@@ -529,6 +529,6 @@ def fill_value_drift(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def intake_upsert_current(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Current-records table built by restartable month-by-month upserts of the intake."""
-    from riskline.streaming.incremental import upsert_in_batches
-    return upsert_in_batches(_t(spark, base_dir, "screenings"), run_dir(spark, "intake_upsert_current", out_dir))
+    """Current-records table kept by restartable upserts; a given ``out_dir`` is carried on from its last state."""
+    from riskline.streaming.incremental import upsert_new_batches
+    return upsert_new_batches(_t(spark, base_dir, "screenings"), out_dir or run_dir(spark, "intake_upsert_current"))

@@ -115,9 +115,10 @@ l AS (
   WHERE {_parse('s.biopsy')} IS NOT NULL AND s.received_at > r.pending_at
   GROUP BY s.record_id),
 t AS (
-  SELECT {_site('site_raw')} AS site, (epoch_us(labelled_at) - epoch_us(pending_at)) / {_DAY_US}.0 AS turnaround
-  FROM r LEFT JOIN l USING (record_id) WHERE pending_at IS NOT NULL)
-SELECT site, count(*) AS pending, count(turnaround) AS resolved, median(turnaround) AS median_days,
+  SELECT {_site('site_raw')} AS site, (epoch_us(labelled_at) - epoch_us(pending_at)) / {_DAY_US}.0 AS turnaround,
+         pending_at
+  FROM r LEFT JOIN l USING (record_id))
+SELECT site, count(pending_at) AS pending, count(turnaround) AS resolved, median(turnaround) AS median_days,
        max(turnaround) AS max_days
 FROM t GROUP BY site"""
 

@@ -1,41 +1,55 @@
 """Restartable batch upsert of intake into a current-records table.
 
-Intake is applied in batches of ``received_at`` months, oldest first.  Batch i
-produces snapshot ``v=i`` of the current table, the latest version per record
-from snapshot i-1 and the batch's rows.  A completed snapshot is the progress
-record: after a stop, the job resumes at the first batch without one, and
-re-running a batch rewrites the same snapshot.
+The table is kept as deltas.  Each run finds the intake batches that have rows
+it has not applied yet, and writes the latest version per record of those rows
+as one delta; readers take the latest version over all deltas.  A ledger names
+the batches applied and their row counts.  It is written after the delta, so a
+run that stops in between applies the same rows again, which changes nothing.
+Every few runs a delta holds the whole table, and older ones are no longer read.
 """
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskline.functions.time import utc_month
 from riskline.operators import intake
 from riskline.streaming import tables
 
+#: A delta whose number is a multiple of this holds the whole table.
+WHOLE_EVERY = 8
+LEDGER = "batch_id string, rows long"
 
-def batch_keys(screenings: DataFrame) -> list:
-    """The UTC months of received_at, ascending: one upsert batch each."""
-    return [r["m"] for r in screenings.select(utc_month("received_at").alias("m")).distinct().orderBy("m").collect()]
+
+def current_table(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    """The latest version of every record applied so far; None before the first run."""
+    root = os.path.join(out_dir, "current")
+    done = tables.versions(spark, root)
+    whole = max((v for v in done if v % WHOLE_EVERY == 0), default=0)
+    parts = [os.path.join(root, f"v={v}") for v in done if v >= whole]
+    return intake.current_versions(spark.read.parquet(*parts)) if parts else None
 
 
-def upsert_in_batches(screenings: DataFrame, out_dir: str) -> DataFrame:
-    """Apply intake month by month as upserts keyed by record_id; return the final current table."""
+def upsert_new_batches(screenings: DataFrame, out_dir: str) -> DataFrame:
+    """Apply the rows of ``screenings`` that ``out_dir`` has not seen; return the current table.
+
+    A batch that has gained rows is applied again as a whole.
+    """
     spark = screenings.sparkSession
-    root = os.path.join(out_dir, "current")
-    keys = batch_keys(screenings)
-    done = set(tables.versions(spark, root))
-    for i, key in enumerate(keys):
-        if i in done:
-            continue
-        rows = screenings.where(utc_month("received_at") == F.lit(key))
-        prev = tables.latest(spark, root, before=i)
-        tables.write_version(intake.merge_latest(prev, rows), root, i)
-    final = tables.latest(spark, root)
-    if final is None:
-        return spark.createDataFrame([], screenings.schema)
-    return final.select(*screenings.columns)
+    root, ledger = os.path.join(out_dir, "current"), os.path.join(out_dir, "applied")
+    applied = tables.read_ledger(spark, ledger, LEDGER).withColumnRenamed("batch_id", "_b")
+    counts = screenings.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows"))
+    seen = F.col("batch_id").eqNullSafe(F.col("_b")) & (counts["rows"] == applied["rows"])
+    version = max([-1, *tables.versions(spark, ledger)]) + 1
+    fresh = counts.join(applied, seen, "left_anti").checkpoint(eager=True)
+    if not fresh.isEmpty():
+        wanted = fresh.select(F.col("batch_id").alias("_b"))
+        rows = screenings.join(wanted, F.col("batch_id").eqNullSafe(F.col("_b")), "left_semi")
+        before = current_table(spark, out_dir) if version % WHOLE_EVERY == 0 else None
+        if before is not None:  # fixed first: this run may write to a delta that it reads
+            before = before.checkpoint(eager=True)
+        tables.write_version(intake.merge_latest(before, rows), root, version)
+        tables.write_version(fresh, ledger, version)
+    current = current_table(spark, out_dir)
+    return spark.createDataFrame([], screenings.schema) if current is None else current.select(*screenings.columns)

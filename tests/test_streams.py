@@ -3,11 +3,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from riskline.operators import intake
 from riskline.streaming import streams
-from riskline.streaming.incremental import upsert_in_batches
+from riskline.streaming import tables
+from riskline.streaming.incremental import upsert_new_batches
 
 REQ_SCHEMA = "request_id long, run_id long, site_code string, requested_at timestamp, arrived_at timestamp, threshold double"
 
@@ -57,11 +59,30 @@ def test_upsert_and_clean_stream_match_batch(spark, tmp_path):
     assert got == {1: ("1", "31"), 2: ("?", "30"), 3: ("NA", "30")}
 
 
-def test_batch_upsert_is_restartable(spark, tmp_path):
-    rows = [_screen(1, 0, "?"), _screen(1, 40, "1"), _screen(2, 5, "0"), _screen(2, 70, "?"), _screen(2, 70, "?")]
-    df = spark.createDataFrame(rows, SCREEN_SCHEMA)
+def test_batch_upsert_applies_rows_that_come_later_in_an_applied_batch(spark, tmp_path, monkeypatch):
+    rows = [(*_screen(1, 0, "?"), "a"), (*_screen(2, 5, "0"), "b"), (*_screen(2, 70, "?"), "c"), (*_screen(2, 70, "?"), "c"),
+            (*_screen(3, 0, "1"), "a"), (*_screen(1, 40, "1"), "d"), (*_screen(0, -90, "0"), "e")]
+    df = spark.createDataFrame(rows, SCREEN_SCHEMA + ", batch_id string")
     out = str(tmp_path / "upsert")
-    first = upsert_in_batches(df, out)
-    again = upsert_in_batches(df, out)
-    assert sorted(first.collect()) == sorted(again.collect()) == sorted(intake.current_versions(df).collect())
-    assert first.where(F.col("record_id") == 2).first().biopsy == "?"
+    upsert_new_batches(df.where("batch_id = 'a' and record_id = 1"), out)
+    write = tables.write_version
+
+    def stop_before_ledger(frame, root, version):
+        if root.endswith("applied"):
+            raise KeyboardInterrupt
+        write(frame, root, version)
+
+    monkeypatch.setattr(tables, "write_version", stop_before_ledger)
+    with pytest.raises(KeyboardInterrupt):
+        upsert_new_batches(df, out)
+    monkeypatch.undo()
+    for _ in range(2):
+        assert sorted(upsert_new_batches(df, out).collect()) == sorted(intake.current_versions(df).collect())
+
+
+def test_batch_upsert_over_many_runs(spark, tmp_path):
+    rows = [(*_screen(k % 4, k, str(k % 2)), f"file-{k}") for k in range(10)]
+    df = spark.createDataFrame(rows, SCREEN_SCHEMA + ", batch_id string")
+    for k in range(10):
+        got = upsert_new_batches(df.where(f"batch_id <= 'file-{k}'"), str(tmp_path / "upsert"))
+    assert sorted(got.collect()) == sorted(intake.current_versions(df).collect())
