@@ -6,8 +6,8 @@ word, and an Aho-Corasick automaton finds all entries in one pass.
 """
 from __future__ import annotations
 
+import os
 import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskline.plans.storage import run_dir, write_and_read
+
 #: Labelled rows that the lexicon is learned from at most, chosen by hash.
 LEARNED_FROM = 12_000
 REJECT = 0.7
@@ -79,61 +81,71 @@ def entries_found(text: str, automaton: ahocorasick.Automaton) -> set[str]:
     return {e for a, b, e in hits if not any(x <= a and b <= y for x, y, _ in spared)}
 
 
-def beginnings(words: set[str]) -> set[str]:
-    return {w[:k] for w in words for k in range(SHORTEST, min(len(w), LONGEST) + 1)}
+def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        folded = [fold(t.as_py() or "") for t in batch.column("text")]
+        words = pa.array([sorted({w for w in _WORD.findall(t) if len(w) >= SHORTEST}) for t in folded], pa.list_(pa.string()))
+        yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(map(len, folded), pa.int64()), words], ["toxic", "length", "words"])
 
 
-def learn(rows: list[tuple[bool, int, set[str]]], exceptions: tuple[str, ...] = EXCEPTIONS) -> Lexicon:
-    """A lexicon from ``(toxic, length, words)`` of labelled texts.
+def choose_entries(counts: list[tuple[str, int, int]], bad: int, good: int, candidates: int) -> dict[str, float]:
+    """Weights of the entries that mark toxic texts.
 
-    An entry must be tied to the label more strongly than any of the candidates
-    would be by chance.  Of entries that begin alike, the strongest stays.
+    ``counts`` has ``(entry, toxic texts with it, other texts with it)``, of ``bad``
+    and ``good`` texts.  An entry must be tied to the label more strongly than any
+    of the ``candidates`` would be by chance.  Of entries that begin alike, the
+    strongest stays.
     """
-    count = {True: Counter(), False: Counter()}
-    for toxic, _, words in rows:
-        count[toxic].update(beginnings(words))
-    bad = sum(toxic for toxic, *_ in rows)
-    good, candidates = len(rows) - bad, len(count[True])
-    if not bad or not good:
-        return Lexicon({}, exceptions=exceptions)
     found = []
-    for entry, n in count[True].items():
-        m = count[False][entry]
-        if n * good > m * bad:
-            share = (n + m) / len(rows)
-            # Log-likelihood ratio of "depends on the label" against "does not".
-            part = lambda k, total: (k * log(k / total / share) if k else 0) + ((total - k) * log((1 - k / total) / (1 - share)) if k < total and share < 1 else 0)
-            strength = 2 * (part(n, bad) + part(m, good))
-            if strength > 2 * log(candidates) and n >= 3 and m * bad < 0.05 * n * good:
-                found.append((-round(strength, 6), -len(entry), entry, log((n + 0.5) / (bad + 1)) - log((m + 0.5) / (good + 1))))
+    for entry, n, m in counts:
+        share = (n + m) / (bad + good)
+        # Log-likelihood ratio of "depends on the label" against "does not".
+        part = lambda k, total: (k * log(k / total / share) if k else 0) + ((total - k) * log((1 - k / total) / (1 - share)) if k < total and share < 1 else 0)
+        strength = 2 * (part(n, bad) + part(m, good))
+        if strength > 2 * log(candidates):
+            found.append((-round(strength, 6), -len(entry), entry, log((n + 0.5) / (bad + 1)) - log((m + 0.5) / (good + 1))))
     weights: dict[str, float] = {}
     for _, _, entry, weight in sorted(found):
         if not any(entry.startswith(e) or e.startswith(entry) for e in weights):
             weights[entry] = weight
-    lexicon = Lexicon(weights, exceptions=exceptions)
-    x = np.array([evidence(beginnings(w) & weights.keys(), weights, n) for _, n, w in rows])
-    y = np.array([toxic for toxic, *_ in rows], float)
-    strong = np.median(x[(y == 1) & (x > 0)]) if ((y == 1) & (x > 0)).any() else 4.0
-    # The cut that parts the classes best, at a slope that makes half the usual evidence decisive.
-    cuts = np.linspace(0.1, 0.9, 17) * strong
-    right = [((x >= c) == y).sum() for c in cuts]
-    best = cuts[np.flatnonzero(right == np.max(right))]
-    lexicon.centre, lexicon.slope = float(best[0] * 0.9), float(8 / strong)
-    return lexicon
+    return weights
 
 
-def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def calibrate(lexicon: Lexicon, points: list[tuple[bool, float]]) -> None:
+    """Set the curve from ``(toxic, evidence)``: the lowest cut that parts the classes best, steep enough for half the usual evidence to decide."""
+    y, x = np.array([t for t, _ in points], bool), np.array([e for _, e in points], float)
+    if (some := y & (x > 0)).any():
+        usual = float(np.median(x[some]))
+        cuts = np.linspace(0.1, 0.9, 17) * usual
+        lexicon.centre, lexicon.slope = 0.9 * float(cuts[np.argmax([((x >= c) == y).sum() for c in cuts])]), 8 / usual
+
+
+def _evidence(batches: Iterator[pa.RecordBatch], weights: dict[str, float]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        folded = [fold(t.as_py() or "") for t in batch.column("text")]
-        yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(map(len, folded), pa.int64()), pa.array([sorted(set(_WORD.findall(t))) for t in folded], pa.list_(pa.string()))], ["toxic", "length", "words"])
+        found = ({w[:k] for w in words.as_py() for k in range(SHORTEST, LONGEST + 1)} & weights.keys() for words in batch.column("words"))
+        yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array([evidence(f, weights, n) for f, n in zip(found, batch.column("length").to_pylist())], pa.float64())], ["toxic", "evidence"])
 
 
 def learn_lexicon(docs: DataFrame, labels: DataFrame, most: int = LEARNED_FROM, exceptions: tuple[str, ...] = EXCEPTIONS) -> Lexicon:
-    """A lexicon from at most ``most`` rows of ``labels`` ``(doc_id, toxic)``, or fewer if there are fewer."""
+    """A lexicon from at most ``most`` rows of ``labels`` ``(doc_id, toxic)``, or fewer if there are fewer.
+
+    Without texts of both kinds the lexicon is empty.
+    """
     chosen = labels.where("toxic is not null and doc_id is not null").select("doc_id", (F.col("toxic") == 1).alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(most)
     texts = docs.select("doc_id", F.col("text").cast("string")).join(F.broadcast(chosen), "doc_id").select("toxic", "text")
-    rows = texts.mapInArrow(_words, "toxic boolean, length long, words array<string>").toLocalIterator()
-    return learn([(r[0], r[1], set(r[2])) for r in rows], exceptions)
+    sample = write_and_read(texts.mapInArrow(_words, "toxic boolean, length long, words array<string>"), os.path.join(run_dir(docs.sparkSession, "toxicity"), "sample"))
+    bad, good = sample.select(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
+    if not bad or not good:
+        return Lexicon({}, exceptions=exceptions)
+    entry = F.expr(f"explode(array_distinct(flatten(transform(words, w -> transform(sequence({SHORTEST}, least(length(w), {LONGEST})), k -> left(w, k))))))").alias("entry")
+    toxic = sample.where("toxic").select(entry).groupBy("entry").agg(F.count("*").alias("n"))
+    toxic = write_and_read(toxic, os.path.join(run_dir(docs.sparkSession, "toxicity"), "entries"))
+    often = toxic.where("n >= 3")
+    other = sample.where("not toxic").select(entry).join(often.select("entry"), "entry", "left_semi").groupBy("entry").agg(F.count("*").alias("m"))
+    counts = often.join(other, "entry", "left").select("entry", "n", F.coalesce("m", F.lit(0)).alias("m")).where(F.col("m") * bad < 0.05 * good * F.col("n"))
+    lexicon = Lexicon(choose_entries([tuple(r) for r in counts.collect()], bad, good, toxic.count()), exceptions=exceptions)
+    calibrate(lexicon, [tuple(r) for r in sample.mapInArrow(partial(_evidence, weights=lexicon.weights), "toxic boolean, evidence double").collect()])
+    return lexicon
 
 
 def _score(batches: Iterator[pa.RecordBatch], lexicon: Lexicon) -> Iterator[pa.RecordBatch]:
