@@ -78,7 +78,7 @@ def pack(lengths: np.ndarray, room: int = LENGTH) -> tuple[np.ndarray, np.ndarra
             if len(first):
                 at = np.searchsorted(sizes, wide - first, "right") - 1
                 second = np.where(at >= 0, sizes[at], 0)
-                second = np.where((second == first) & (left[first] < 2), np.where(at > 0, sizes[at - 1], 0), second)
+                second = np.where((second == first) & (left[first] < 2), np.where(at > 0, sizes[np.maximum(at - 1, 0)], 0), second)
                 total = np.where(second > 0, first + second, 0)
                 best = int(np.argmax(total))
                 if total[best] > smallest:

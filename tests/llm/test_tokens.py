@@ -71,3 +71,15 @@ def test_packing_wastes_little():
 def test_two_documents_replace_the_smallest():
     sequence, _ = packing.pack(np.array([6, 3, 2, 2]), room=10)  # 6 + 3 leaves a gap that 6 + 2 + 2 fills
     assert sequence[0] == sequence[2] == sequence[3] != sequence[1]
+
+
+def test_sequences_hold_every_small_group_of_lengths():
+    rng = np.random.default_rng(2)
+    for _ in range(2000):
+        room = int(rng.integers(1, 30))
+        lengths = rng.integers(1, room + 1, rng.integers(1, 12))
+        sequence, offset = packing.pack(lengths, room)
+        for own in range(sequence.max() + 1):
+            items = np.flatnonzero(sequence == own)
+            items = items[np.argsort(offset[items])]
+            assert lengths[items].sum() <= room and (offset[items] == np.cumsum(lengths[items]) - lengths[items]).all()
