@@ -462,19 +462,9 @@ def train_model_comparison(spark: SparkSession, base_dir: str, out_dir: str | No
 
 def per_site_training(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train and select separately for each site, with all features and the default sweep."""
-    from riskline.operators.training import RunConfig
+    from riskline.operators.site_training import train_sites
     features, _ = _catalog_features(spark, base_dir)
-    clean = clean_cohort(spark, base_dir)
-    sites = [r["site_code"] for r in clean.select("site_code").distinct().orderBy("site_code").collect()]
-    configs = [RunConfig(run_id=i, features=features, site_code=s) for i, s in enumerate(sites)]
-    outcomes, _ = _train_many(spark, clean, configs, run_dir(spark, "per_site_training", out_dir),
-                              run_parallelism=4)
-    rows = [(sites[o.summary["run_id"]], *[o.summary[k] for k in (
-        "best_model", "threshold", "accuracy", "precision", "recall", "f1", "tn", "fp", "fn", "tp",
-        "test_rows", "test_positives")]) for o in outcomes]
-    return spark.createDataFrame(rows, "site_code string, best_model string, threshold double, accuracy double, "
-                                       "precision double, recall double, f1 double, tn long, fp long, fn long, "
-                                       "tp long, test_rows long, test_positives long")
+    return train_sites(spark, clean_cohort(spark, base_dir), features, run_dir(spark, "per_site_training", out_dir))
 
 
 def model_roundtrip(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
