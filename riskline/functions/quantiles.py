@@ -13,7 +13,8 @@ lands in a single task.  ``exact_median`` instead:
 4. ranks exactly only the rows of those ranges.
 
 Only step 4 sorts, and it touches about ``1/buckets`` of a group's distinct
-values.  The range cuts are checkpointed so every later step sees the same cuts.
+values.  The histogram is checkpointed, so that the rows are read once, and so are
+the range cuts, so that every later step sees the same ones.
 """
 from __future__ import annotations
 
@@ -38,13 +39,13 @@ def value_histogram(df: DataFrame, keys: list[str], value: str) -> DataFrame:
 
 
 def exact_median(df: DataFrame, keys: list[str], value: str, out: str = "median",
-                 buckets: int = 1000, histogram: bool = False) -> DataFrame:
+                 buckets: int = 128, histogram: bool = False) -> DataFrame:
     """One row per group of ``keys`` with the exact median of non-null ``value``.
 
     An even count averages the two middle values.  Groups with no non-null
     value give no row.  Also returns ``present``, the non-null count.
     """
-    hist = df if histogram else value_histogram(df, keys, value)
+    hist = _checkpointed(df if histogram else value_histogram(df, keys, value))
     probs = [i / buckets for i in range(1, buckets)]
     cuts = _checkpointed(
         hist.groupBy(*keys).agg(
