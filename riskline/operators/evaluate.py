@@ -192,6 +192,17 @@ def review_run_report(training_runs: DataFrame, summary: DataFrame) -> DataFrame
     )
 
 
+def saved_report_review(training_runs: DataFrame, comparison: DataFrame, importance: DataFrame) -> DataFrame:
+    """Per training run, what its saved comparison and importance tables hold; a run may have saved neither."""
+    compared = comparison.groupBy("run_id").agg(F.count(F.lit(1)).alias("comparison_rows"))
+    ranked = importance.groupBy("run_id").agg(
+        F.count("importance").alias("importances"), F.max(F.when(F.col("rank") == 1, F.col("feature"))).alias("_top"))
+    status = (F.when(F.col("importances").isNull(), "missing").when(F.col("importances") == 0, "not available").otherwise("available"))
+    return training_runs.select("run_id").join(compared, "run_id", "left").join(ranked, "run_id", "left").select(
+        "run_id", F.coalesce("comparison_rows", F.lit(0)).alias("comparison_rows"), status.alias("importance_status"),
+        F.coalesce("importances", F.lit(0)).alias("importances"), F.when(F.col("importances") > 0, F.col("_top")).alias("top_feature"))
+
+
 def band_of(p, threshold, high: float = HIGH_CUT) -> F.Column:
     """Risk band of probability ``p``: below threshold Low, below ``high`` Moderate, else High.
 

@@ -211,7 +211,7 @@ def score_with_logistic(requests: DataFrame, lr_runs: DataFrame, band_messages:
     z = F.aggregate("params", F.coalesce(F.col("intercept"), F.lit(0.0)).cast("double"), term)
     prob = F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
     thr = F.coalesce(F.col("threshold"), F.lit(DEFAULT_THRESHOLD))
-    scored = r.select("request_id", "run_id", "site_code", "requested_at", prob.alias("probability"),
+    scored = r.select("request_id", "run_id", "site_code", "requested_at", "patient_id", prob.alias("probability"),
                       thr.alias("selected_threshold"), _violations(F.col("params"), F.col("_in"), spec).alias("violations"))
     scored = scored.withColumn("risk_probability", round_half_even(F.col("probability"), 4)) \
         .withColumn("risk_category", band_of("probability", "selected_threshold", high))
@@ -220,12 +220,14 @@ def score_with_logistic(requests: DataFrame, lr_runs: DataFrame, band_messages:
 
 
 def batch_score_requests(requests: DataFrame, model_params: DataFrame, training_runs: DataFrame,
-                         band_messages: DataFrame, spec: FeatureSpec, keep_requested_at: bool = False) -> DataFrame:
-    """Score every distinct request whose run is completed and has logistic parameters."""
+                         band_messages: DataFrame, spec: FeatureSpec, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Score every distinct request whose run is completed and has logistic parameters.
+
+    ``keep`` names request columns to carry along: ``requested_at``, ``patient_id``.
+    """
     out = score_with_logistic(distinct_requests(requests), logistic_runs(model_params, training_runs),
                               band_messages, spec)
-    cols = SCORED_COLUMNS + (["requested_at"] if keep_requested_at else [])
-    return out.select(*cols)
+    return out.select(*SCORED_COLUMNS, *keep)
 
 
 def request_quarantine(requests: DataFrame, model_params: DataFrame, training_runs: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskline.operators import cohort, evaluate, importance, intake, scoring
+from riskline.operators import cohort, diagnostics, evaluate, importance, intake, monitoring, scoring
 from riskline.plans.storage import run_dir, write_and_read
 from riskline.sources import sinks
 from riskline.sources.tables import read_table
@@ -222,6 +222,33 @@ def golden_sweep_rebuild(spark, base_dir):
     return evaluate.golden_sweep_rebuild(*_scores_runs(spark, base_dir))
 
 
+def calibration_table(spark, base_dir):
+    return diagnostics.calibration_table(_t(spark, base_dir, "model_scores"))
+
+
+def discrimination_metrics(spark, base_dir):
+    return diagnostics.discrimination_metrics(_t(spark, base_dir, "model_scores"))
+
+
+def subgroup_metrics(spark, base_dir):
+    return diagnostics.subgroup_metrics(_t(spark, base_dir, "model_scores"), run_summaries(spark, base_dir),
+                                        _t(spark, base_dir, "screenings"))
+
+
+def exam_accuracy(spark, base_dir):
+    return diagnostics.exam_accuracy(_t(spark, base_dir, "screenings"))
+
+
+def saved_report_review(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Save the reports of every evaluated run, read them back, and state per training run what there is."""
+    root = run_dir(spark, "saved_report_review", out_dir)
+    saved = {name: os.path.join(root, name) for name in ("comparison", "importance")}
+    sinks.write_comparison(comparison(spark, base_dir), saved["comparison"])
+    sinks.write_importance(ranked_importance(spark, base_dir), saved["importance"])
+    return evaluate.saved_report_review(_t(spark, base_dir, "training_runs"), sinks.read_comparison(spark, saved["comparison"]),
+                                        sinks.read_importance(spark, saved["importance"]))
+
+
 # ---------------------------------------------------------------- importance
 
 def linear_importance(spark, base_dir):
@@ -259,11 +286,11 @@ def _spec(spark, base_dir):
     return scoring.load_feature_spec(_t(spark, base_dir, "feature_catalog"))
 
 
-def scored_requests(spark, base_dir, keep_requested_at=False) -> DataFrame:
+def scored_requests(spark, base_dir, keep=()) -> DataFrame:
     return scoring.batch_score_requests(
         _t(spark, base_dir, "score_requests"), _t(spark, base_dir, "model_params"),
         _t(spark, base_dir, "training_runs"), _t(spark, base_dir, "band_messages"),
-        _spec(spark, base_dir), keep_requested_at=keep_requested_at)
+        _spec(spark, base_dir), keep=keep)
 
 
 def batch_score_requests(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -307,7 +334,26 @@ def request_latency(spark, base_dir):
 
 
 def site_band_mix(spark, base_dir):
-    return scoring.site_band_mix(scored_requests(spark, base_dir, keep_requested_at=True))
+    return scoring.site_band_mix(scored_requests(spark, base_dir, keep=("requested_at",)))
+
+
+def request_risk_contributions(spark, base_dir):
+    return monitoring.request_risk_contributions(_t(spark, base_dir, "score_requests"), _t(spark, base_dir, "model_params"),
+                                                 _t(spark, base_dir, "training_runs"), _spec(spark, base_dir))
+
+
+def serving_input_drift(spark, base_dir):
+    return monitoring.serving_input_drift(clean_cohort(spark, base_dir), _t(spark, base_dir, "score_requests"), _spec(spark, base_dir))
+
+
+def pending_triage(spark, base_dir):
+    return monitoring.pending_triage(_t(spark, base_dir, "screenings"), _t(spark, base_dir, "training_runs"),
+                                     _t(spark, base_dir, "model_params"))
+
+
+def request_outcome_review(spark, base_dir):
+    return monitoring.request_outcome_review(scored_requests(spark, base_dir, keep=("requested_at", "patient_id")),
+                                             clean_cohort(spark, base_dir))
 
 
 def prediction_export(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -511,6 +511,159 @@ FROM params p JOIN runs USING (run_id) LEFT JOIN med m ON m.run_id = p.run_id AN
 INTAKE_UPSERT_CURRENT_SQL = f"""WITH {_CURRENT}
 SELECT * FROM cur"""
 
+_JUDGED = f"""judged AS (
+  SELECT DISTINCT run_id, model, record_id, label, probability FROM model_scores WHERE {_VALID} AND label IN (0, 1))"""
+
+CALIBRATION_TABLE_SQL = f"""WITH {_JUDGED},
+bounds AS (SELECT unnest([0.0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]::DOUBLE[]) AS low),
+b AS (
+  SELECT *, CAST((SELECT count(*) FROM bounds WHERE low <= probability) AS INTEGER) AS bin
+  FROM judged WHERE probability BETWEEN 0 AND 1)
+SELECT run_id, model, bin, count(*) AS records, count(*) FILTER (WHERE label = 1) AS positives,
+       avg(probability) AS mean_probability, count(*) FILTER (WHERE label = 1) / count(*) AS positive_rate
+FROM b GROUP BY run_id, model, bin"""
+
+DISCRIMINATION_METRICS_SQL = f"""WITH {_JUDGED},
+pairs AS (
+  SELECT p.run_id, p.model, avg(CASE WHEN p.probability > n.probability THEN 1.0
+                                     WHEN p.probability = n.probability THEN 0.5 ELSE 0.0 END) AS auc
+  FROM judged p JOIN judged n ON n.run_id = p.run_id AND n.model = p.model AND n.label = 0
+  WHERE p.label = 1 GROUP BY ALL),
+reached AS (
+  SELECT p.run_id, p.model, p.record_id, count(*) FILTER (WHERE o.label = 1) / count(*) AS precision
+  FROM judged p JOIN judged o ON o.run_id = p.run_id AND o.model = p.model AND o.probability >= p.probability
+  WHERE p.label = 1 GROUP BY ALL),
+ap AS (SELECT run_id, model, avg(precision) AS average_precision FROM reached GROUP BY ALL),
+n AS (
+  SELECT run_id, model, count(*) FILTER (WHERE label = 1) AS positives, count(*) FILTER (WHERE label = 0) AS negatives,
+         avg((probability - label) * (probability - label)) AS brier FROM judged GROUP BY ALL)
+SELECT run_id, model, positives, negatives, auc, average_precision, brier
+FROM n LEFT JOIN pairs USING (run_id, model) LEFT JOIN ap USING (run_id, model)"""
+
+SUBGROUP_METRICS_SQL = f"""WITH {_WINNERS},
+{_CURRENT},
+{_JUDGED},
+held AS (
+  SELECT j.run_id, j.label, j.probability >= s.threshold AS hit, {_site('c.site_code')} AS site,
+         CAST(CAST(floor({_parse('c.age')} / 10) * 10 AS BIGINT) AS VARCHAR) AS age
+  FROM judged j JOIN summary s ON s.run_id = j.run_id AND s.best_model = j.model
+  LEFT JOIN cur c ON c.record_id = j.record_id),
+g AS (
+  SELECT run_id, 'site' AS group_kind, site AS group_value, label, hit FROM held
+  UNION ALL SELECT run_id, 'age', age, label, hit FROM held),
+n AS (
+  SELECT run_id, group_kind, group_value,
+         count(*) FILTER (WHERE label = 0 AND NOT hit) AS tn, count(*) FILTER (WHERE label = 0 AND hit) AS fp,
+         count(*) FILTER (WHERE label = 1 AND NOT hit) AS fn, count(*) FILTER (WHERE label = 1 AND hit) AS tp
+  FROM g GROUP BY ALL)
+SELECT *, {_round4(_ratio('tp', 'tp + fp'))} AS precision, {_round4(_ratio('tp', 'tp + fn'))} AS recall,
+       {_round4(_ratio('2 * tp', '2 * tp + fp + fn'))} AS f1
+FROM n"""
+
+_EXAMS = ["hinselmann", "schiller", "citology"]
+
+EXAM_ACCURACY_SQL = f"""WITH {_CURRENT},
+r AS (
+  SELECT {_site()} AS site_code, trunc({_parse('biopsy')}) AS label, {", ".join(f"trunc({_parse(e)}) AS {e}" for e in _EXAMS)}
+  FROM cur),
+long AS ({_union_long('r', _EXAMS, 'site_code, label')}),
+n AS (
+  SELECT site_code, feature AS exam,
+         count(*) FILTER (WHERE label = 0 AND value = 0) AS tn, count(*) FILTER (WHERE label = 0 AND value = 1) AS fp,
+         count(*) FILTER (WHERE label = 1 AND value = 0) AS fn, count(*) FILTER (WHERE label = 1 AND value = 1) AS tp,
+         count(*) FILTER (WHERE value IS NULL OR value NOT IN (0, 1)) AS skipped
+  FROM long WHERE label IN (0, 1) GROUP BY GROUPING SETS ((site_code, feature), (feature)))
+SELECT *, {_round4(_ratio('tp + tn', 'tn + fp + fn + tp'))} AS accuracy, {_round4(_ratio('tp', 'tp + fp'))} AS precision,
+       {_round4(_ratio('tp', 'tp + fn'))} AS recall, {_round4(_ratio('2 * tp', '2 * tp + fp + fn'))} AS f1
+FROM n"""
+
+SAVED_REPORT_REVIEW_SQL = f"""WITH {_RANKED},
+c AS (SELECT run_id, count(*) AS n FROM cmp GROUP BY run_id),
+i AS (
+  SELECT run_id, count(importance) AS n, max(feature) FILTER (WHERE rank = 1) AS top FROM ranked GROUP BY run_id)
+SELECT r.run_id, coalesce(c.n, 0) AS comparison_rows,
+       CASE WHEN i.n IS NULL THEN 'missing' WHEN i.n = 0 THEN 'not available' ELSE 'available' END AS importance_status,
+       coalesce(i.n, 0) AS importances, CASE WHEN i.n > 0 THEN i.top END AS top_feature
+FROM training_runs r LEFT JOIN c USING (run_id) LEFT JOIN i USING (run_id)"""
+
+_STORED_LOGISTIC = """stored AS (
+  SELECT DISTINCT p.run_id, p.feature, p.position, p.fill_value, p.intercept, p.coefficient, p.center, p.scale,
+         r.created_at, upper(trim(r.site_code, ' ')) AS run_site
+  FROM model_params p JOIN training_runs r ON r.run_id = p.run_id AND r.status = 'completed'
+  WHERE p.model = 'logistic_regression')"""
+
+REQUEST_RISK_CONTRIBUTIONS_SQL = f"""WITH {_REQUESTS},
+{_STORED_LOGISTIC},
+c AS (
+  SELECT q.request_id, s.feature, s.position, coalesce(x.value, 0.0) AS value,
+         CASE WHEN s.scale <> 0 THEN s.coefficient * (coalesce(x.value, 0.0) - s.center) / s.scale END AS contribution
+  FROM req q JOIN stored s USING (run_id) LEFT JOIN req_long x ON x.request_id = q.request_id AND x.feature = s.feature)
+SELECT request_id, feature, value, contribution, CAST(row_number() OVER (
+         PARTITION BY request_id ORDER BY contribution DESC NULLS LAST, position) AS INTEGER) AS rank
+FROM c"""
+
+SERVING_INPUT_DRIFT_SQL = f"""WITH {_CLEAN_LONG},
+{_REQUESTS},
+seen AS (
+  SELECT {_site('q.site_code')} AS site_code, x.feature,
+         CASE WHEN isnan(x.value) THEN coalesce(c.default_value, 0.0) ELSE x.value END AS v
+  FROM req_long x JOIN req q USING (request_id) JOIN feature_catalog c ON c.feature = x.feature),
+t AS (SELECT coalesce(site_code, '') AS site, feature, value FROM long UNION ALL SELECT '*', feature, value FROM long),
+med AS (SELECT site, feature, coalesce(median(value), 0.0) AS median FROM t GROUP BY ALL),
+both_sides AS (
+  SELECT site, feature, coalesce(value, median) AS v, 1 AS trained, 0 AS served FROM t JOIN med USING (site, feature)
+  UNION ALL SELECT site_code, feature, v, 0, 1 FROM seen
+  UNION ALL SELECT '*', feature, v, 0, 1 FROM seen),
+h AS (SELECT site, feature, v, sum(trained) AS t, sum(served) AS s FROM both_sides GROUP BY ALL),
+c AS (
+  SELECT *, sum(t) OVER w AS ct, sum(s) OVER w AS cs, sum(t) OVER g AS nt, sum(s) OVER g AS ns
+  FROM h WINDOW g AS (PARTITION BY site, feature), w AS (PARTITION BY site, feature ORDER BY v))
+SELECT nullif(site, '*') AS site_code, feature, CAST(max(nt) AS BIGINT) AS trained_rows, CAST(max(ns) AS BIGINT) AS served_rows,
+       sum(v * t) / max(nt) AS trained_mean, sum(v * s) / max(ns) AS served_mean, max(abs(ct / nt - cs / ns)) AS drift
+FROM c WHERE nt > 0 AND ns > 0 GROUP BY site, feature"""
+
+_PENDING_FILL = _union_long("pend", FEATURES, "month, record_id", _parse)
+
+PENDING_TRIAGE_SQL = f"""WITH {_STORED_LOGISTIC},
+span AS (SELECT date_trunc('month', min(received_at)) AS a, date_trunc('month', max(received_at)) AS b FROM screenings),
+months AS (SELECT CAST(unnest(generate_series(a + INTERVAL 1 MONTH, b + INTERVAL 1 MONTH, INTERVAL 1 MONTH)) AS DATE) AS month FROM span),
+pend AS (
+  SELECT * FROM (
+    SELECT m.month, s.*, row_number() OVER (PARTITION BY m.month, s.record_id ORDER BY s.received_at DESC) AS rn
+    FROM months m JOIN screenings s ON s.received_at < m.month)
+  WHERE rn = 1 AND trim(biopsy, ' ') = '?'),
+runs AS (SELECT DISTINCT run_id, created_at, run_site FROM stored),
+picked AS (
+  SELECT p.month, p.record_id, {_site('p.site_code')} AS site_code, p.received_at, r.run_id
+  FROM pend p JOIN runs r ON r.run_site IS NULL OR r.run_site = {_site('p.site_code')}
+  QUALIFY row_number() OVER (PARTITION BY p.month, p.record_id
+                             ORDER BY r.run_site IS NULL, r.created_at DESC, r.run_id DESC) = 1),
+x AS ({_PENDING_FILL}),
+scored AS (
+  SELECT k.*, z.p AS probability FROM picked k JOIN (
+    SELECT k.month, k.record_id, CASE
+        WHEN count(*) = count(s.intercept + s.coefficient + s.center + nullif(s.scale, 0))
+        THEN 1 / (1 + exp(-(max(s.intercept) + sum(s.coefficient * (coalesce(x.value, s.fill_value) - s.center) / s.scale)))) END AS p
+    FROM picked k JOIN stored s USING (run_id)
+    LEFT JOIN x ON x.month = k.month AND x.record_id = k.record_id AND x.feature = s.feature GROUP BY ALL) z USING (month, record_id))
+SELECT *, CAST(row_number() OVER (PARTITION BY month, site_code ORDER BY {_round4('probability')} DESC NULLS LAST,
+                                  received_at, record_id) AS INTEGER) AS rank
+FROM scored"""
+
+REQUEST_OUTCOME_REVIEW_SQL = f"""WITH {_SCORED},
+{_CLEAN},
+o AS (
+  SELECT r.request_id, r.run_id, r.risk_category, r.probability, (
+    SELECT c.label FROM clean c WHERE c.patient_id = q.patient_id AND c.visit_date >= {_utc_date('q.requested_at')}
+    ORDER BY c.visit_date, c.record_id LIMIT 1) AS outcome
+  FROM result r JOIN req q USING (request_id))
+SELECT run_id, risk_category, count(*) AS requests, count(*) FILTER (WHERE outcome IN (0, 1)) AS followed,
+       count(*) FILTER (WHERE outcome = 1) AS positives,
+       count(*) FILTER (WHERE outcome = 1) / nullif(count(*) FILTER (WHERE outcome IN (0, 1)), 0) AS positive_rate,
+       avg(probability) FILTER (WHERE outcome IN (0, 1)) AS mean_probability
+FROM o GROUP BY run_id, risk_category"""
+
+
 REFERENCE_SQL: dict[str, str] = {
     "intake_clean": INTAKE_CLEAN_SQL,
     "intake_quarantine": INTAKE_QUARANTINE_SQL,
@@ -559,4 +712,13 @@ REFERENCE_SQL: dict[str, str] = {
     "prediction_export": PREDICTION_EXPORT_SQL,
     "fill_value_drift": FILL_VALUE_DRIFT_SQL,
     "intake_upsert_current": INTAKE_UPSERT_CURRENT_SQL,
+    "calibration_table": CALIBRATION_TABLE_SQL,
+    "discrimination_metrics": DISCRIMINATION_METRICS_SQL,
+    "subgroup_metrics": SUBGROUP_METRICS_SQL,
+    "exam_accuracy": EXAM_ACCURACY_SQL,
+    "saved_report_review": SAVED_REPORT_REVIEW_SQL,
+    "request_risk_contributions": REQUEST_RISK_CONTRIBUTIONS_SQL,
+    "serving_input_drift": SERVING_INPUT_DRIFT_SQL,
+    "pending_triage": PENDING_TRIAGE_SQL,
+    "request_outcome_review": REQUEST_OUTCOME_REVIEW_SQL,
 }
