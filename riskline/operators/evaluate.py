@@ -9,7 +9,7 @@ dozen comparison rows.
 """
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskline.functions.rounding import round_half_even, safe_ratio
@@ -57,6 +57,16 @@ def _counts_from(scored: DataFrame, keys: list[str], with_skipped: bool, extra=(
     return scored.groupBy(*keys).agg(*aggs)
 
 
+def count_outcomes(scored: DataFrame, keys: list[str]) -> DataFrame:
+    """tn, fp, fn, tp per group of (label, probability, threshold) rows."""
+    return _counts_from(scored, keys, False)
+
+
+def rank_within(group: str, *order) -> Column:
+    """Place of a row in its group, from 1."""
+    return F.row_number().over(Window.partitionBy(group).orderBy(*order))
+
+
 def confusion_counts(model_scores: DataFrame, training_runs: DataFrame) -> DataFrame:
     """tn, fp, fn, tp per (run, model, threshold); skipped counts null/NaN probabilities."""
     s = distinct_scores(model_scores)

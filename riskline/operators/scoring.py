@@ -313,15 +313,16 @@ def manifest_violations(df: DataFrame, spec: FeatureSpec, features: list[str]) -
 def score_with_model(requests: DataFrame, model, features: list[str], family: str, band_messages: DataFrame,
                      spec: FeatureSpec, high: float = HIGH_CUT) -> DataFrame:
     """Score de-duplicated requests with a fitted pipeline over the given manifest."""
-    from pyspark.ml.functions import vector_to_array
+    from riskline.operators.models import positive_class
     ready = requests.select(
         "request_id", "run_id", "site_code",
         F.coalesce(F.col("threshold"), F.lit(DEFAULT_THRESHOLD)).alias("selected_threshold"),
         manifest_violations(requests, spec, features).alias("violations"),
         *[model_value(requests, spec, f).alias(f) for f in features])
-    out = model.transform(ready).select(
+    out = model.transform(ready)
+    out = out.select(
         "request_id", "run_id", "site_code", F.lit(family).alias("model"),
-        vector_to_array("probability").getItem(1).alias("probability"), "selected_threshold", "violations")
+        positive_class(out).alias("probability"), "selected_threshold", "violations")
     out = out.withColumn("risk_probability", round_half_even(F.col("probability"), 4)) \
         .withColumn("risk_category", band_of("probability", "selected_threshold", high))
     msgs = F.broadcast(band_messages.select(F.col("band").alias("risk_category"), "severity", "recommendation"))

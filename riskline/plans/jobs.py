@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from riskline.operators import cohort, diagnostics, evaluate, importance, intake, monitoring, scoring
 from riskline.plans.storage import run_dir, write_and_read
-from riskline.sources import sinks
+from riskline.sources import clinic_csv, sinks
 from riskline.sources.tables import read_table
 
 
@@ -40,6 +40,12 @@ def intake_clean(spark: SparkSession, base_dir: str, out_dir: str | None = None)
     return clean
 
 
+def csv_intake_clean(spark: SparkSession, csv_dir: str, catalog: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Write and return the cleaned table of all clinic CSV files under ``csv_dir``."""
+    rows = clinic_csv.read_clinic_csv(spark, csv_dir, catalog)
+    return write_and_read(intake.intake_clean(rows), os.path.join(run_dir(spark, "csv_intake_clean", out_dir), "clean"))
+
+
 def intake_quarantine(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write and return current versions that cannot train, with the reason."""
     s = _t(spark, base_dir, "screenings")
@@ -445,6 +451,36 @@ def score_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
     return training.score_families(training.fit_families(train, prep), test)
 
 
+def hard_class_scoring(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Test records scored by a candidate that gives classes, not probabilities, on the scale of the other models."""
+    from riskline.operators import validation
+    return validation.hard_class_scores(clean_cohort(spark, base_dir), _catalog_features(spark, base_dir)[0],
+                                        run_dir(spark, "hard_class_scoring", out_dir))
+
+
+def patient_cross_validation(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every cohort record scored by the five families without having seen its patient."""
+    from riskline.operators import validation
+    return validation.patient_cross_validation(clean_cohort(spark, base_dir), _catalog_features(spark, base_dir)[0],
+                                               run_dir(spark, "patient_cross_validation", out_dir))
+
+
+def permutation_importance(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Importance of every feature to each of the five families, as the auc lost when its values are shuffled."""
+    from riskline.operators import models, training, validation
+    cfg = _all_sites_config(spark, base_dir)
+    train, test, _ = training.split_cohort(clean_cohort(spark, base_dir), cfg)
+    fitted = training.fit_families(train, models.learn_preparation(train, cfg.features))
+    return validation.permutation_importance(fitted, test, cfg.features, run_dir(spark, "permutation_importance", out_dir))
+
+
+def rolling_backtest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per quarter, how the model trained on everything before it did on the quarter's new records."""
+    from riskline.operators import validation
+    return validation.rolling_backtest(_t(spark, base_dir, "screenings"), _catalog_features(spark, base_dir)[0],
+                                       run_dir(spark, "rolling_backtest", out_dir))
+
+
 def _run_configs(spark, base_dir) -> tuple[list, list[tuple[int, str]]]:
     """Run configurations from training_runs, and (run_id, reason) for runs that cannot train."""
     from riskline.operators.training import RunConfig, usable_features
