@@ -31,6 +31,8 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskline.functions.running import running_totals
+
 # Task-side code of this module travels with the task, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -81,38 +83,37 @@ def _svc(weight_sum: float) -> LinearSVC:
                      rawPredictionCol=RAW_COL, predictionCol="svm_prediction")
 
 
+def with_folds(train: DataFrame, folds: int, seed: int) -> DataFrame:
+    """Add ``_fold``: each class is dealt out in a seeded random order.
+
+    So with two rows of a class, the rows outside any fold still hold both classes.
+    """
+    rows = train.withColumns({"_h": F.xxhash64(F.lit(seed), "record_id"), "_one": F.lit(1)})
+    dealt = running_totals(rows, ["label"], F.shiftright("_h", 48), ["_h", "record_id"], {"_at": "_one"})
+    return dealt.withColumn("_fold", F.pmod("_at", F.lit(folds)))
+
+
 def fit_kernel_svm(train: DataFrame, d: int, gamma: float, weight_sum: float, components: int = 256,
                    folds: int = 5, seed: int = 42, parallelism: int = 6) -> list:
     """Fit the stages after feature assembly: features, SVM, margin slice, calibrator."""
     rff = RandomFourierFeatures.draw(d, components, gamma, seed)
-    z = rff.transform(train).withColumn("_fold", F.pmod(F.xxhash64(F.lit(seed), "record_id"), F.lit(folds)))
-    z = z.select("record_id", "label", "weight", "_fold", RFF_COL).persist()
+    z = rff.transform(with_folds(train, folds, seed)).select("record_id", "label", "weight", "_fold", RFF_COL).persist()
     try:
-        per_fold = z.groupBy("_fold", "label").agg(F.sum("weight").alias("w"), F.count(F.lit(1)).alias("n")).collect()
-        fold_weight = {k: sum(r["w"] for r in per_fold if r["_fold"] == k) for k in range(folds)}
-        class_rows = {c: sum(r["n"] for r in per_fold if r["label"] == c) for c in (0, 1)}
-        # A fold can calibrate only when the other folds still hold both classes.
-        usable = [k for k in range(folds)
-                  if all(class_rows[c] - sum(r["n"] for r in per_fold if r["_fold"] == k and r["label"] == c) > 0
-                         for c in (0, 1))]
+        fold_weight = {r["_fold"]: r["w"] for r in z.groupBy("_fold").agg(F.sum("weight").alias("w")).collect()}
 
         def fit_fold(k):
-            if k < 0:
+            if k is None:
                 return _svc(weight_sum).fit(z)
             return _svc(weight_sum - fold_weight[k]).fit(z.where(F.col("_fold") != k))
 
         # Like MLlib's cross-validation, the fold fits are independent jobs submitted side by side.
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            fitted = list(pool.map(fit_fold, [*usable, -1]))
-        final = fitted[-1]
+            *fitted, final = pool.map(fit_fold, [*fold_weight, None])
         margins = None
-        for k, fold_model in zip(usable, fitted[:-1]):
+        for k, fold_model in zip(fold_weight, fitted):
             held = fold_model.transform(z.where(F.col("_fold") == k)).select(
                 "label", vector_to_array(RAW_COL).getItem(1).alias("_m"))
             margins = held if margins is None else margins.unionByName(held)
-        if margins is None:
-            # Too few rows of a class for out-of-fold margins: calibrate on the final model's own margins.
-            margins = final.transform(z).select("label", vector_to_array(RAW_COL).getItem(1).alias("_m"))
         calib_input = margins.select("label", array_to_vector(F.array("_m")).alias(MARGIN_COL))
         calibrator = LogisticRegression(featuresCol=MARGIN_COL, labelCol="label", regParam=0.0,
                                         standardization=False, maxIter=200, tol=1e-10).fit(calib_input)

@@ -114,3 +114,12 @@ def test_extra_trees_round_trip(spark, tmp_path):
     a = models.positive_probability(model, df, ["record_id"])
     b = models.positive_probability(loaded, df, ["record_id"]).withColumnRenamed("probability", "p2")
     assert a.join(b, "record_id").where(F.col("probability") != F.col("p2")).count() == 0
+
+
+def test_svm_folds_leave_both_classes_outside_each_fold(spark):
+    from riskline.operators.kernel_svm import with_folds
+    rows = spark.createDataFrame([(k, int(k < 2)) for k in range(40)], "record_id long, label int")
+    got = with_folds(rows, 5, 42).collect()
+    assert len(got) == 40
+    for fold in {r["_fold"] for r in got}:
+        assert {r["label"] for r in got if r["_fold"] != fold} == {0, 1}
