@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 SENTENCES = {
     "released under the mit license": "mit-note",
     "licensed under the mit license": "mit-note",
-    "permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"software\"), to deal in the software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the software, and to permit persons to whom the software is furnished to do so, subject to the following conditions: the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software": "mit-grant",
+    "permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"software\"), to deal in the software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the software, and to permit persons to whom the software is furnished to do so, subject to the following conditions:": "mit-grant",
+    "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software": "mit-keep",
     "the software is provided \"as is\", without warranty of any kind, express or implied, including but not limited to the warranties of merchantability, fitness for a particular purpose and noninfringement": "mit-warranty",
     "licensed under the apache license, version 2.0": "apache-note",
     "licensed under the apache license, version 2.0 (the \"license\"); you may not use this file except in compliance with the license": "apache-terms",
-    "you may obtain a copy of the license at http://www.apache.org/licenses/license-2.0": "apache-copy",
+    "you may obtain a copy of the license at": "apache-copy",
+    "http://www.apache.org/licenses/license-2.0": "apache-address",
     "this work is licensed under the gnu general public license, version 3": "gpl-3-note",
     "this program is free software: you can redistribute it and/or modify it under the terms of the gnu general public license as published by the free software foundation, either version 3 of the license, or (at your option) any later version": "gpl-3-later",
     "this program is distributed in the hope that it will be useful, but without any warranty; without even the implied warranty of merchantability or fitness for a particular purpose": "gpl-warranty",
@@ -27,8 +29,8 @@ SENTENCES = {
 }
 #: (licence, kind of evidence, its sentences in order).
 RULES = (
-    ("MIT", "text", ("mit-grant", "mit-warranty")), ("MIT", "notice", ("mit-note",)),
-    ("Apache-2.0", "text", ("apache-terms", "apache-copy")), ("Apache-2.0", "notice", ("apache-note",)),
+    ("MIT", "text", ("mit-grant", "mit-keep", "mit-warranty")), ("MIT", "notice", ("mit-note",)),
+    ("Apache-2.0", "text", ("apache-terms", "apache-copy", "apache-address")), ("Apache-2.0", "notice", ("apache-note",)),
     ("GPL-3.0-or-later", "text", ("gpl-3-later", "gpl-warranty")), ("GPL-3.0", "notice", ("gpl-3-note",)),
     ("CC-BY-NC-4.0", "notice", ("cc-by-nc-note",)), ("CC-BY-4.0", "notice", ("cc-by-note",)), ("CC-BY-SA-4.0", "notice", ("cc-by-sa-note",)),
 )
