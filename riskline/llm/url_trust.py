@@ -16,7 +16,8 @@ from riskline.plans.storage import run_dir, write_and_read
 
 #: (verdict, host and path); a rule holds for the host's subdomains too, and the longest that fits decides.
 RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
-DAMPING, ROUNDS, TOLERANCE = 0.85, 30, 1e-6
+#: Each round changes ranks by at most ``DAMPING`` of the last change, so about 100 rounds meet the tolerance.
+DAMPING, ROUNDS, TOLERANCE = 0.85, 200, 1e-6
 #: Share of a host's trust and distrust together above which it is blocked.
 LEAST_DISTRUST = 0.5
 
@@ -45,9 +46,10 @@ def spread(edges: DataFrame, seeds: DataFrame, folder: str, damping: float = DAM
 
     ``edges`` has ``(kind, src, dst, weight)``, weights summing to one by source;
     ``seeds`` has ``(kind, host, share)``, shares summing to one by kind.  Rounds
-    go on until ranks hardly change.
+    go on until all ranks together change by less than ``tolerance``; if ``rounds``
+    are not enough for that, an error is raised.
     """
-    ranks = seeds.withColumnRenamed("share", "rank")
+    ranks, moved = seeds.withColumnRenamed("share", "rank"), float("inf")
     for k in range(rounds):
         sent = ranks.withColumnRenamed("host", "src").join(edges, ["kind", "src"]).select("kind", F.col("dst").alias("host"), (damping * F.col("rank") * F.col("weight")).alias("rank"), F.lit(0.0).alias("was"))
         own = seeds.select("kind", "host", ((1 - damping) * F.col("share")).alias("rank"), F.lit(0.0).alias("was"))
@@ -56,8 +58,8 @@ def spread(edges: DataFrame, seeds: DataFrame, folder: str, damping: float = DAM
         moved = new.agg(F.sum(F.abs(F.col("rank") - F.col("was")))).first()[0] or 0.0
         ranks = new.select("kind", "host", "rank")
         if moved < tolerance:
-            break
-    return ranks
+            return ranks
+    raise RuntimeError(f"Ranks still change by {moved:g} after {rounds} rounds; the tolerance is {tolerance:g}.")
 
 
 def host_distrust(pages: DataFrame, folder: str) -> DataFrame:
