@@ -53,8 +53,11 @@ def find_secrets(spark: SparkSession, docs: DataFrame, owner: str = "source", re
     ``base_spans`` lists them as ``kind:start:end``.  ``spans`` also has strings of
     kind ``owned``: long, mixed, outside the other spans, and held by fewer than
     ``copied`` owners.  ``n_live`` and ``n_copied`` count the document's secrets
-    that fewer, or at least, ``copied`` owners hold.  ``owner`` and ``repository``
-    name the columns that tell whose text it is; a null owner counts as one owner.
+    that fewer, or at least, ``copied`` owners hold.  ``live_repositories`` is the
+    largest number of repositories that hold one of its live secrets: an owner may
+    use a key in a few, while one in very many is rather an example copied within
+    a single source.  ``owner`` and ``repository`` name the columns that tell whose
+    text it is; a null owner counts as one owner.
     A null text is empty.
     """
     folder, kinds = run_dir(spark, "secrets"), {**KINDS, **OWNED}
@@ -74,7 +77,7 @@ def find_secrets(spark: SparkSession, docs: DataFrame, owner: str = "source", re
     holders = write_and_read(holders, os.path.join(folder, "holders"))
     live = F.col("owners") < copied
     marked = each.join(holders, "secret").groupBy("row").agg(
-        F.count(F.when(live, 1)).alias("n_live"), F.count(F.when(~live, 1)).alias("n_copied"),
+        F.count(F.when(live, 1)).alias("n_live"), F.count(F.when(~live, 1)).alias("n_copied"), F.max(F.when(live, F.col("repositories"))).alias("live_repositories"),
         F.collect_set(F.when(live & (F.col("span.kind") == len(KINDS)), F.col("span"))).alias("added"))
 
     names = F.array(*map(F.lit, kinds))
@@ -83,10 +86,10 @@ def find_secrets(spark: SparkSession, docs: DataFrame, owner: str = "source", re
     every = F.when(F.size("added") > 0, F.array_sort(F.concat("base", "added"))).otherwise(F.col("base"))
     return found.join(marked, "row", "left").select(
         "doc_id", *(count(k).alias(f"n_{name}") for k, name in enumerate(KINDS)), shown(F.col("base")).alias("base_spans"), shown(every).alias("spans"),
-        F.coalesce("n_live", F.lit(0)).alias("n_live"), F.coalesce("n_copied", F.lit(0)).alias("n_copied"))
+        F.coalesce("n_live", F.lit(0)).alias("n_live"), F.coalesce("n_copied", F.lit(0)).alias("n_copied"), F.coalesce("live_repositories", F.lit(0)).alias("live_repositories"))
 
 
 def secret_digests(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """``find_secrets`` with the base spans as their SHA-256."""
     found = find_secrets(spark, docs)
-    return found.select("doc_id", "n_assign", "n_access", "n_hex", F.sha2("base_spans", 256).alias("base_sha256"), "spans", "n_live", "n_copied")
+    return found.select("doc_id", "n_assign", "n_access", "n_hex", F.sha2("base_spans", 256).alias("base_sha256"), "spans", "n_live", "n_copied", "live_repositories")
