@@ -21,8 +21,8 @@ from riskline.llm import words
 from riskline.plans.storage import run_dir, write_and_read
 
 WINDOW, SHINGLE = 10, 3
-#: Items that tasks hold at once; more are looked for in further passes.
-BLOCK = 20_000
+#: Items, and about how many of their words, that tasks hold at once; more are looked for in further passes.
+BLOCK, BLOCK_WORDS = 20_000, 1_000_000
 
 
 class Windows:
@@ -131,7 +131,7 @@ def _search(batches: Iterator[pa.RecordBatch], groups: list[Windows]) -> Iterato
                 ["doc_id", "n_words", "spans", "items"])
 
 
-def benchmark_passages(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, block: int = BLOCK) -> DataFrame:
+def benchmark_passages(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, block: int = BLOCK, block_words: int = BLOCK_WORDS) -> DataFrame:
     """``(doc_id, n_words, n_hit, spans, items)`` per document: hit word ranges and the ids of the items they come from.
 
     Words are runs of letters, digits and non-ASCII characters, A-Z in lower case.
@@ -142,7 +142,8 @@ def benchmark_passages(spark: SparkSession, docs: DataFrame, benchmark: DataFram
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string"))
-    blocks = max(1, -(-items.count() // block))
+    n, n_words = items.agg(F.count("*"), F.coalesce(F.sum(F.size(F.split("text", r"[\x00-/:-@\[-`{-\x7f]+"))), F.lit(0))).first()
+    blocks = max(1, -(-n // block), -(-n_words // block_words))
     folder, found = run_dir(spark, "benchmark_passages"), []
     for k in range(blocks):
         own = [(r[0], r[1]) for r in items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).collect()]
