@@ -1,10 +1,10 @@
-"""The text-preparation jobs over the tables ``documents``, ``pages``, ``labels`` and ``benchmark`` of a folder."""
+"""The text-preparation jobs over the tables ``documents``, ``pages``, ``labels``, ``benchmark`` and ``embeddings`` of a folder."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskline.llm import decontaminate, exact_dedup, licenses, packing, secrets, shingle_join, token_files, toxicity, url_trust
+from riskline.llm import decontaminate, exact_dedup, licenses, packing, secrets, shingle_join, token_files, top_k, toxicity, url_trust
 from riskline.sources.tables import read_table
 
 
@@ -52,3 +52,8 @@ def contaminated_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Benchmark passages in each document."""
     found = decontaminate.benchmark_passages(spark, read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten best vectors for every hundredth one."""
+    return top_k.nearest_by_product(read_table(spark, base_dir, "embeddings"))
