@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskline.plans.storage import run_dir, write_and_read
@@ -25,25 +25,38 @@ OWNED = {"owned": (r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*[0-9])(?=[0-9_-]*[A-Za-z])[
 COPIED = 3
 
 
-def spans(text: F.Column, kind: int, pattern: str, group: int, least: int) -> F.Column:
-    """Matches as ``array<struct<start, kind, end, secret>>``, places counted in characters.
+def matches(text: F.Column, pattern: str, group: int) -> F.Column:
+    """Matches in their order as ``array<struct<gap, size, secret>>``: characters since the one before, own length, and the secret.
 
-    Matches are the leftmost that don't overlap; those whose secret is shorter
-    than ``least`` are dropped after that.
+    Matches are the leftmost that don't overlap.  What follows the last one is a
+    gap without a match.
     """
     found, inner = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
     gaps = F.split(text, pattern, -1)
     parts = F.arrays_zip(F.transform(gaps, F.length).alias("gap"), F.transform(found, F.length).alias("size"), inner.alias("secret"))
-    none = F.expr("cast(array() as array<struct<start: long, kind: int, end: long, secret: string>>)")
+    return F.when(text.rlike(pattern), parts)
 
-    def step(state: F.Column, p: F.Column) -> F.Column:
-        start = state["at"] + p["gap"]
-        end = start + F.coalesce(p["size"], F.lit(0))
-        one = F.array(F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), p["secret"].alias("secret")))
-        return F.struct(end.alias("at"), F.when(F.length(p["secret"]) >= least, F.concat(state["spans"], one)).otherwise(state["spans"]).alias("spans"))
 
-    placed = F.aggregate(parts, F.struct(F.lit(0).cast("long").alias("at"), none.alias("spans")), step, lambda s: s["spans"])
-    return F.when(text.rlike(pattern), placed).otherwise(none)
+def spans(found: DataFrame, kinds: dict[str, tuple[str, int, int]]) -> DataFrame:
+    """A row for each secret of the columns ``kinds``, with its ``kind``, ``start`` and ``end`` in characters, and ``free``.
+
+    Secrets that are too short are left out.  ``free`` tells whether a secret
+    lies outside those of the kinds in ``KINDS``.  Places come from running sums over a
+    text's matches, so the work grows with their number alone.
+    """
+    each = None
+    for k, name in enumerate(kinds):
+        own = found.where(F.col(name).isNotNull()).select("row", "owner", "repository", F.lit(k).alias("kind"), F.lit(kinds[name][2]).alias("least"), F.posexplode(name).alias("place", "match"))
+        each = own if each is None else each.unionByName(own)
+    so_far = Window.partitionBy("row", "kind").orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    size = F.coalesce("match.size", F.lit(0)).cast("long")
+    each = each.repartition("row").withColumn("end", F.sum(F.col("match.gap") + size).over(so_far)).withColumn("start", F.col("end") - size)
+    each = each.where(F.length("match.secret") >= F.col("least"))
+    text, base = Window.partitionBy("row"), F.col("kind") < len(KINDS)
+    before = F.max(F.when(base, F.col("end"))).over(text.orderBy("start").rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    after = F.min(F.when(base, F.col("start"))).over(text.orderBy(F.desc("start")).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    free = ~F.coalesce((before > F.col("start")) | (after < F.col("end")), F.lit(False))
+    return each.select("row", "owner", "repository", "kind", "start", "end", F.xxhash64("match.secret").alias("secret"), free.alias("free"))
 
 
 def find_secrets(spark: SparkSession, docs: DataFrame, owner: str = "source", repository: str = "doc_id", copied: int = COPIED) -> DataFrame:
@@ -64,29 +77,24 @@ def find_secrets(spark: SparkSession, docs: DataFrame, owner: str = "source", re
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     own = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("owner"), F.col(repository).cast("string").alias("repository"),
                       text.alias("text"))
-    found = own.select("doc_id", "owner", "repository", F.monotonically_increasing_id().alias("row"), *(spans(F.col("text"), k, *kinds[name]).alias(name) for k, name in enumerate(kinds)))
-    base = F.array_sort(F.concat(*KINDS))
-    free = F.filter("owned", lambda o: ~F.exists("base", lambda b: (b["start"] < o["end"]) & (o["start"] < b["end"])))
-    found = found.withColumn("base", base).select("doc_id", "owner", "repository", "row", "base", free.alias("owned"))
-    found = write_and_read(found, os.path.join(folder, "candidates"))
-
-    each = found.select("row", "owner", "repository", F.explode(F.concat("base", "owned")).alias("span"))
-    each = each.select("row", "owner", "repository", "span", F.xxhash64("span.secret").alias("secret"))
+    found = own.select("doc_id", "owner", "repository", F.monotonically_increasing_id().alias("row"), *(matches(F.col("text"), *kinds[name][:2]).alias(name) for name in kinds))
+    found = write_and_read(found, os.path.join(folder, "matches"))
+    each = write_and_read(spans(found, kinds).where(F.col("free") | (F.col("kind") < len(KINDS))), os.path.join(folder, "candidates"))
+
     holders = each.groupBy("secret", "owner", "repository").agg(F.lit(1).alias("one")).groupBy("secret", "owner").agg(F.count("*").alias("repositories"))
     holders = holders.groupBy("secret").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
     holders = write_and_read(holders, os.path.join(folder, "holders"))
     live = F.col("owners") < copied
+    base, span = F.col("kind") < len(KINDS), F.struct("start", "kind", "end")
     marked = each.join(holders, "secret").groupBy("row").agg(
-        F.count(F.when(live, 1)).alias("n_live"), F.count(F.when(~live, 1)).alias("n_copied"), F.max(F.when(live, F.col("repositories"))).alias("live_repositories"),
-        F.collect_set(F.when(live & (F.col("span.kind") == len(KINDS)), F.col("span"))).alias("added"))
+        *(F.count_if(F.col("kind") == k).alias(f"n_{name}") for k, name in enumerate(KINDS)),
+        F.count_if(live).alias("n_live"), F.count_if(~live).alias("n_copied"), F.max(F.when(live, F.col("repositories"))).alias("live_repositories"),
+        F.array_sort(F.collect_list(F.when(base, span))).alias("base_spans"), F.array_sort(F.collect_list(F.when(base | live, span))).alias("spans"))
 
     names = F.array(*map(F.lit, kinds))
-    shown = lambda s: F.array_join(F.transform(s, lambda x: F.concat_ws(":", names[x["kind"]], x["start"], x["end"])), ",")
-    count = lambda k: F.size(F.filter("base", lambda s: s["kind"] == k)).cast("long")
-    every = F.when(F.size("added") > 0, F.array_sort(F.concat("base", "added"))).otherwise(F.col("base"))
-    return found.join(marked, "row", "left").select(
-        "doc_id", *(count(k).alias(f"n_{name}") for k, name in enumerate(KINDS)), shown(F.col("base")).alias("base_spans"), shown(every).alias("spans"),
-        F.coalesce("n_live", F.lit(0)).alias("n_live"), F.coalesce("n_copied", F.lit(0)).alias("n_copied"), F.coalesce("live_repositories", F.lit(0)).alias("live_repositories"))
+    shown = lambda s: F.coalesce(F.array_join(F.transform(s, lambda x: F.concat_ws(":", names[x["kind"]], x["start"], x["end"])), ","), F.lit("")).alias(s)
+    numbers = [*(f"n_{name}" for name in KINDS), "n_live", "n_copied", "live_repositories"]
+    return found.select("doc_id", "row").join(marked, "row", "left").fillna(0, numbers).select("doc_id", *numbers[:len(KINDS)], shown("base_spans"), shown("spans"), *numbers[len(KINDS):])
 
 
 def secret_digests(spark: SparkSession, docs: DataFrame) -> DataFrame:
