@@ -25,7 +25,7 @@ NORMAL = (
     (r"^.{1,80}? is free software you can", "this program is free software you can"),
     (r"^.{1,80}? is distributed in the hope", "this program is distributed in the hope"),
     (r"^(?:unless|except) (?:where |as )?(?:otherwise )?(?:noted|stated|indicated|specified) (?:otherwise )?", ""),
-    (rf"^(?:(?:{_OWN} )+(?:is|are) )?(?:hereby |also |freely )?{_GRANTED} under ", "under "),
+    (rf"^(?:(?:{_OWN} )++(?:is|are) )?(?:hereby |also |freely )?{_GRANTED} under ", "under "),
     (r"^(?:spdx license identifier|license) (?=.)", "under "),
     (r"^under (?:the )?(?:terms (?:and conditions )?of )?(?:the |an? )?", "under "),
     (r" (?:please see|see|refer to|(?:that can be )?found in|https?) .*$", ""),
