@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 
 RECORDS = "warc_type string, record_id string, refers_to string, target_uri string, date string, block_digest string, payload_digest string, content string, record binary"
 
-_HIDDEN = re.compile(r"(?is)<(script|style|noscript|template|head)\b.*?</\1\s*>|<!--.*?-->")
+#: What begins a part of a page that isn't shown, and what ends each.
+_HIDES = re.compile(r"(?i)<(?:(script|style|noscript|template|head)\b|!--)")
+_ENDS = {name: re.compile(rf"(?i)</{name}\s*>") for name in ("script", "style", "noscript", "template", "head")} | {"": re.compile("-->")}
 _BREAK = re.compile(r"(?i)</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|article|section|nav|blockquote|pre)\b[^>]*>")
 _TAG = re.compile(r"<[a-zA-Z/!?][^>]*>")
 _TEXT_TYPE = re.compile(r"(?i)\s*(?:text/|application/(?:[\w.+-]+\+)?(?:xml|json|javascript)\s*(?:;|$))")
@@ -50,9 +52,25 @@ def record_bytes(headers: list[tuple[str, str | None]], block: bytes) -> bytes:
     return "\r\n".join(["WARC/1.1", *lines, "", ""]).encode() + block + b"\r\n\r\n"
 
 
+def shown_parts(page: str) -> str:
+    """A page without its hidden parts; a part that never ends is shown."""
+    parts, kept, at, endless = [], 0, 0, set()
+    while begin := _HIDES.search(page, at):
+        kind, at = (begin[1] or "").lower(), begin.end()
+        end = None if kind in endless else _ENDS[kind].search(page, at)
+        if end:
+            parts += [page[kept:begin.start()], " "]
+            kept = at = end.end()
+        else:
+            endless.add(kind)  # nor does any later one
+    return "".join([*parts, page[kept:]])
+
+
 def plain_text(page: str) -> str:
     """The text of an HTML page, a line for each block."""
-    text = html.unescape(_TAG.sub("", _BREAK.sub("\n", _HIDDEN.sub(" ", page))))
+    page = shown_parts(page)
+    last = page.rfind(">") + 1  # no tag ends after it
+    text = html.unescape(_TAG.sub("", _BREAK.sub("\n", page[:last])) + page[last:])
     return "\n".join(line for part in text.split("\n") if (line := " ".join(part.split())))
 
 
