@@ -11,6 +11,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 from math import exp, log, log1p
 
 import ahocorasick
@@ -19,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskline.llm.words import slices
 from riskline.plans.storage import run_dir, write_and_read
 
 #: Labelled rows that the lexicon is learned from at most, chosen by hash.
@@ -176,7 +178,7 @@ def toxicity(docs: DataFrame, labels: DataFrame, reject: float = REJECT) -> Data
 
 def _keep(batches: Iterator[pa.RecordBatch], lexicon: Lexicon, reject: float) -> Iterator[pa.RecordBatch]:
     automaton = lexicon.automaton()
-    for batch in batches:
+    for batch in chain.from_iterable(map(slices, batches)):
         folded = (fold(t.as_py() or "") for t in batch.column("text"))
         yield batch.filter(pa.array([lexicon.score(evidence(entries_found(t, automaton), lexicon.weights, len(t))) < reject for t in folded], pa.bool_()))
 
