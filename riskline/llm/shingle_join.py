@@ -38,6 +38,8 @@ from riskline.plans.storage import run_dir, write_and_read
 WIDTH, PERCENT = 5, 75
 #: Bytes of a shingle's hash that are sent; the task it is sent to fixes more of it.
 KEPT = 6
+#: Ranges of shingles that are counted one after another in a part, to hold less at once.
+RANGES = 16
 #: Places of the parity sketch that rules out most pairs before they are compared.
 PARITIES = 1024
 
@@ -107,16 +109,21 @@ def _sharer(parts: int) -> Callable[[pa.Table], pa.Table]:
 
     def shared(table: pa.Table) -> pa.Table:
         names, sizes, counts = (_joined(table, c, np.int64) for c in ("names", "sizes", "counts"))
-        keys = np.zeros((counts.sum(), 8), np.uint8)
-        keys[:, :KEPT] = _joined(table, "keys", np.uint8).reshape(-1, KEPT)
-        keys = keys.view(np.int64).ravel() | (table.column("part")[0].as_py() << 48)
         once = np.zeros(len(names), bool)  # tasks may have sent copies of a set
         once[np.unique(names, return_index=True)[1]] = True
-        owner = np.repeat(np.arange(len(names)), counts)
-        keys, owner = keys[once[owner]], owner[once[owner]]
-        _, run, count = np.unique(keys, return_inverse=True, return_counts=True)
-        holders = count[run].astype(np.int32)
-        keys, owner, holders = keys[holders > 1], owner[holders > 1], holders[holders > 1]
+        sent, owners, top = _joined(table, "keys", np.uint8).reshape(-1, KEPT), np.repeat(np.arange(len(names), dtype=np.int32), counts), table.column("part")[0].as_py() << 48
+        found = []
+        for k in range(RANGES):
+            chosen = np.flatnonzero((sent[:, 0] % RANGES == k) & once[owners])
+            keys = np.zeros((len(chosen), 8), np.uint8)
+            keys[:, :KEPT] = sent[chosen]
+            keys = keys.view(np.int64).ravel() | top
+            _, run, count = np.unique(keys, return_inverse=True, return_counts=True)
+            several = count[run] > 1
+            found.append((owners[chosen[several]], keys[several], count[run[several]].astype(np.int32)))
+        owner, keys, holders = map(np.concatenate, zip(*found))
+        order = np.argsort(owner, kind="stable")
+        owner, keys, holders = owner[order], keys[order], holders[order]
         return pa.Table.from_batches([_by_part(names, sizes, owner, (names[owner] % parts).astype(np.int32), keys, holders)])
 
     return shared
