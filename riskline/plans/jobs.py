@@ -601,6 +601,12 @@ def fill_value_drift(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def intake_upsert_current(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Current-records table kept by restartable upserts; a given ``out_dir`` is carried on from its last state."""
+    """Current-records table kept by restartable upserts, a quarter of receipts at a time; a given ``out_dir`` is carried on from its last state."""
+    from riskline.operators.validation import quarter_starts
     from riskline.streaming.incremental import upsert_new_batches
-    return upsert_new_batches(_t(spark, base_dir, "screenings"), out_dir or run_dir(spark, "intake_upsert_current"))
+    rows, folder = _t(spark, base_dir, "screenings"), out_dir or run_dir(spark, "intake_upsert_current")
+    starts = [F.timestamp_micros(F.unix_date(F.lit(day)).cast("long") * 86_400_000_000) for day in quarter_starts(rows)]
+    for start, end in zip(starts, [*starts[1:], F.lit(None).cast("timestamp")]):
+        received = F.col("received_at")
+        upsert_new_batches(rows.where((received >= start) & F.coalesce(received < end, F.lit(True))), folder)
+    return upsert_new_batches(rows.limit(0), folder)

@@ -3,7 +3,7 @@
 The table is kept as deltas.  Each run finds the intake batches that have rows
 it has not applied yet, and writes the latest version per record of those rows
 as one delta; readers take the latest version over all deltas.  A ledger names
-the batches applied and their row counts.  It is written after the delta, so a
+the batches applied, with the number and a digest of their rows.  It is written after the delta, so a
 run that stops in between applies the same rows again, which changes nothing.
 Every few runs a delta holds the whole table, and older ones are no longer read.
 """
@@ -19,7 +19,7 @@ from riskline.streaming import tables
 
 #: A delta whose number is a multiple of this holds the whole table.
 WHOLE_EVERY = 8
-LEDGER = "batch_id string, rows long"
+LEDGER = "batch_id string, rows long, digest decimal(38,0)"
 
 
 def current_table(spark: SparkSession, out_dir: str) -> DataFrame | None:
@@ -34,13 +34,14 @@ def current_table(spark: SparkSession, out_dir: str) -> DataFrame | None:
 def upsert_new_batches(screenings: DataFrame, out_dir: str) -> DataFrame:
     """Apply the rows of ``screenings`` that ``out_dir`` has not seen; return the current table.
 
-    A batch that has gained rows is applied again as a whole.
+    A batch that has gained rows, or whose rows have changed, is applied again as a whole.
     """
     spark = screenings.sparkSession
-    root, ledger = os.path.join(out_dir, "current"), os.path.join(out_dir, "applied")
+    root, ledger = os.path.join(out_dir, "current"), os.path.join(out_dir, "rows-applied")
     applied = tables.read_ledger(spark, ledger, LEDGER).withColumnRenamed("batch_id", "_b")
-    counts = screenings.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows"))
-    seen = F.col("batch_id").eqNullSafe(F.col("_b")) & (counts["rows"] == applied["rows"])
+    digest = F.sum(F.xxhash64(*screenings.columns).cast("decimal(20,0)")).cast("decimal(38,0)").alias("digest")
+    counts = screenings.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows"), digest)
+    seen = F.col("batch_id").eqNullSafe(F.col("_b")) & (counts["rows"] == applied["rows"]) & (counts["digest"] == applied["digest"])
     version = max([-1, *tables.versions(spark, ledger)]) + 1
     fresh = counts.join(applied, seen, "left_anti").checkpoint(eager=True)
     if not fresh.isEmpty():

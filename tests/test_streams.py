@@ -86,3 +86,25 @@ def test_batch_upsert_over_many_runs(spark, tmp_path):
     for k in range(10):
         got = upsert_new_batches(df.where(f"batch_id <= 'file-{k}'"), str(tmp_path / "upsert"))
     assert sorted(got.collect()) == sorted(intake.current_versions(df).collect())
+
+
+def test_intake_is_merged_in_several_steps_and_changed_batches_again(spark, tmp_path):
+    from riskline.plans import jobs
+    rows = [(*_screen(k % 7, 60 * k, str(k % 2)), f"file-{k // 2}") for k in range(16)]
+    schema, out = SCREEN_SCHEMA + ", batch_id string", str(tmp_path / "upsert")
+
+    def current(name, rows):
+        df = spark.createDataFrame(rows, schema)
+        df.write.parquet(str(tmp_path / name / "screenings.parquet"))
+        assert sorted(jobs.intake_upsert_current(spark, str(tmp_path / name), out).collect()) == sorted(intake.current_versions(df).collect())
+        return tables.versions(spark, f"{out}/current")
+
+    first = current("in", rows)
+    assert len(first) > 8  # several deltas, and one that holds the whole table
+    assert current("again", rows) == first  # nothing new
+    changed = [(*r[:4], "99", r[5]) if r[5] == "file-7" else r for r in rows]
+    df = spark.createDataFrame(changed, schema).where("batch_id = 'file-7'")
+    upsert_new_batches(df, out)
+    assert len(tables.versions(spark, f"{out}/current")) == len(first) + 1
+    upsert_new_batches(df, out)
+    assert len(tables.versions(spark, f"{out}/current")) == len(first) + 1
