@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 # A plain decimal number: sign, digits, optional fraction, optional exponent.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# The same between spaces, so that a text needs no trimming first.
+_PADDED_PATTERN = f"^ *{DECIMAL_PATTERN[1:-1]} *$"
 
 
 def _col(c) -> Column:
@@ -31,9 +33,8 @@ def is_number_text(c) -> Column:
 
 def parse_number(c) -> Column:
     """Parse text to double; unparseable text and non-finite results are null."""
-    t = trim_spaces(c)
-    v = F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
-    return F.when(~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), v)
+    v = _col(c).try_cast("double")
+    return F.when(_col(c).rlike(_PADDED_PATTERN) & (F.abs(v) < F.lit(float("inf"))), v)
 
 
 def parse_label(c) -> Column:

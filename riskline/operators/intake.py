@@ -46,13 +46,13 @@ def cleaned_projection(df: DataFrame) -> DataFrame:
 def intake_clean(screenings: DataFrame) -> DataFrame:
     """Current cleaned version of every record whose current biopsy parses.
 
-    Each column's latest value is an aggregate of its own, so a job that uses a
-    few columns reads, parses and shuffles only those.
+    Each task keeps one version per record before the shuffle, so a record with very
+    many versions stays small, and texts are parsed after it, for current versions
+    only.  A job that uses a few columns reads and shuffles only those.
     """
-    parsed = cleaned_projection(screenings)
-    latest = [F.max_by(c, "received_at").alias(c) for c in parsed.columns if c not in ("record_id", "received_at")]
-    current = parsed.groupBy("record_id").agg(F.max("received_at").alias("received_at"), *latest)
-    return current.where(F.col("label").isNotNull()).select(*parsed.columns)
+    latest = F.row_number().over(Window.partitionBy("record_id").orderBy(F.desc("received_at")))
+    current = screenings.withColumn("_version", latest).where("_version = 1")
+    return cleaned_projection(current).where(F.col("label").isNotNull())
 
 
 def clean_from_current(cur: DataFrame) -> DataFrame:
