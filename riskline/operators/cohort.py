@@ -14,6 +14,8 @@ from riskline.functions.quantiles import exact_median, value_histogram
 from riskline.spec import FEATURES, SEED, TEST_FRACTION
 
 SITE = "site_code"
+#: Stands for all sites where rows are matched with runs; no site code looks like it.
+ALL_SITES = "\u0000all"
 
 
 def dataset_profile(clean: DataFrame, features: list[str] = FEATURES) -> DataFrame:
@@ -227,40 +229,34 @@ def feature_missing_profile(clean: DataFrame, features: list[str] = FEATURES) ->
                        (F.col("_kv.missing") / F.col("records")).alias("missing_share"))
 
 
-def _interval_histograms(clean: DataFrame, cuts: DataFrame, scope_col, features: list[str]) -> DataFrame:
-    """Feature-value counts per (scope, interval, feature, value).
+def _counts_as_of(clean: DataFrame, cuts: DataFrame, features: list[str]) -> DataFrame:
+    """How often each value of a feature occurs up to each cut-off: (_scope, _k, feature, _v, _c).
 
-    ``cuts`` has (scope, cuts): the ascending cut-off times of one scope.  A
-    row falls in interval k when it was received after cut k-1 and at or
-    before cut k; rows after the last cut belong to no cohort and are dropped.
+    ``cuts`` has (_scope, cuts): the ascending cut-off times of a site, or of all sites.
+    Rows are counted once, at the first cut-off that takes them in.  A running total
+    per value then holds from each cut-off at which it grows until the next one.
     """
-    j = clean.withColumn("_scope", scope_col).join(F.broadcast(cuts), "_scope")
-    k = F.size(F.filter("cuts", lambda c: c < F.col("received_at")))
-    j = j.withColumn("_k", k).where(F.col("_k") < F.size("cuts"))
-    return value_histogram(unpivot_features(j, features, keep=["_scope", "_k"]), ["_scope", "_k", "feature"], "value")
+    rows = clean.withColumn("_scope", F.explode(F.array(SITE, F.lit(ALL_SITES)))).join(cuts, "_scope")
+    rows = rows.withColumns({"_k": F.size(F.filter("cuts", lambda c: c < F.col("received_at"))), "_end": F.size("cuts")}).where("_k < _end")
+    added = value_histogram(unpivot_features(rows, features, keep=["_scope", "_k", "_end"]), ["_scope", "_k", "_end", "feature"], "value")
+    steps = Window.partitionBy("_scope", "feature", "_v").orderBy("_k")
+    until = F.coalesce(F.lead("_k").over(steps), F.col("_end")) - 1
+    total = F.sum("_c").over(steps.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    held = added.select("_scope", "feature", "_v", total.alias("_c"), F.sequence("_k", until).alias("_held"))
+    return held.select("_scope", F.explode("_held").alias("_k"), "feature", "_v", "_c")
 
 
 def medians_as_of(clean: DataFrame, runs: DataFrame, features: list[str] = FEATURES) -> DataFrame:
     """Exact median per (run, feature) over the run's cohort, 0 when the cohort has no value.
 
     A run's cohort is the cleaned rows of its site (all sites when its site is
-    null) received at or before its ``created_at``.  Cohorts of one scope are
-    nested in time, so rows are counted once per interval between cut-offs,
-    and each run sums the small histograms of the intervals up to its own cut:
-    what is repeated per run is the value histogram, never the rows.
+    null) received at or before its ``created_at``.  Cohorts of a site are nested in
+    time, so medians are found once per site and cut-off, and runs look theirs up.
     """
-    runs = runs.select("run_id", "site_code", "created_at").withColumn(
-        "_scope", F.coalesce(F.col("site_code"), F.lit("\u0000all")))
+    runs = runs.select("run_id", F.coalesce("site_code", F.lit(ALL_SITES)).alias("_scope"), "created_at")
     cuts = runs.groupBy("_scope").agg(F.array_sort(F.collect_set("created_at")).alias("cuts"))
-    per_site = _interval_histograms(clean, cuts.where(F.col("_scope") != "\u0000all"), F.col(SITE), features)
-    all_sites = _interval_histograms(clean, cuts.where(F.col("_scope") == "\u0000all"), F.lit("\u0000all"), features)
-    hist = per_site.unionByName(all_sites)
-    run_k = runs.join(F.broadcast(cuts), "_scope").select(
-        "run_id", "_scope", (F.array_position("cuts", F.col("created_at")) - 1).alias("_run_k"))
-    mine = hist.join(run_k, "_scope").where(F.col("_k") <= F.col("_run_k")) \
-        .groupBy("run_id", "feature", "_v").agg(F.sum("_c").alias("_c"))
-    med = exact_median(mine, ["run_id", "feature"], "value", histogram=True)
-    grid = runs.select("run_id").crossJoin(F.broadcast(
-        clean.sparkSession.createDataFrame([(f,) for f in features], "feature string")))
-    return grid.join(med, ["run_id", "feature"], "left").select(
+    med = exact_median(_counts_as_of(clean, cuts, features), ["_scope", "_k", "feature"], "value", histogram=True)
+    grid = runs.join(cuts, "_scope").select("run_id", "_scope", (F.array_position("cuts", F.col("created_at")) - 1).cast("int").alias("_k"),
+                                            F.explode(F.array(*map(F.lit, features))).alias("feature"))
+    return grid.join(med, ["_scope", "_k", "feature"], "left").select(
         "run_id", "feature", F.coalesce("median", F.lit(0.0)).alias("median"))

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from riskline.functions.running import running_totals
 from riskline.operators import cohort, evaluate, run_linear, run_trees, training
@@ -31,6 +32,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: Rows that one task of a fit passes over; forests visit each row in every tree.
 ROWS_PER_TASK, FOREST_ROWS_PER_TASK = 15_000, 5_000
+#: Rows that one copy of a saved model scores.
+ROWS_PER_MODEL = 20_000
 MODELS = "run_id long, model string, features array<string>, spec string"
 
 
@@ -145,23 +148,37 @@ def _scored(batches: Iterator[pa.RecordBatch], features: list[str], models: dict
                                                  ["run_id", "model", "model_order", "record_id", "label", "probability"])
 
 
-def _score(rows: DataFrame, features: list[str], models: dict[int, list[tuple[str, dict, dict]]]) -> DataFrame:
+def score_fitted(rows: DataFrame, features: list[str], fitted: dict[str, dict[int, dict]], prepared: dict[int, dict]) -> DataFrame:
+    """Each row scored by all five models of its run; rows of runs without models are left out."""
+    models = {run: [(name, fitted[name][run], own) for name in MODEL_ORDER] for run, own in prepared.items()}
     rows = rows.select(F.col("run_id").cast("long"), "record_id", F.col("label").cast("int"), *[F.col(f).cast("double") for f in features])
     return rows.mapInArrow(partial(_scored, features=features, models=models), "run_id long, model string, model_order int, record_id long, label int, probability double")
 
 
-def score_fitted(rows: DataFrame, features: list[str], fitted: dict[str, dict[int, dict]], prepared: dict[int, dict]) -> DataFrame:
-    """Each row scored by all five models of its run; rows of runs without models are left out."""
-    return _score(rows, features, {run: [(name, fitted[name][run], own) for name in MODEL_ORDER] for run, own in prepared.items()})
+def _scored_part(rows: pa.Table, models: pa.Table, kept: list[str]) -> pa.Table:
+    """A part of a run's rows scored by the run's saved model."""
+    (model,) = models.select(["model", "features", "spec"]).to_pylist()
+    spec = {k: np.asarray(v) if isinstance(v, list) else v for k, v in json.loads(model["spec"]).items()}
+    x = filled_inputs({f: rows[f].to_numpy() for f in model["features"]}, model["features"], spec)
+    out = rows.select(kept).append_column("model", pa.array([model["model"]] * len(x), pa.string()))
+    return out.append_column("probability", pa.array(probabilities(model["model"], spec, spec, x), pa.float64()))
+
 
+def score_runs(rows: DataFrame, saved: DataFrame, kept: tuple[str, ...] = ("record_id", "run_id", "label")) -> DataFrame:
+    """The ``kept`` columns of each row with ``model`` and ``probability`` of its run's saved model; ``saved`` as from ``model_rows``.
 
-def score_runs(rows: DataFrame, saved: DataFrame) -> DataFrame:
-    """Each row scored by its run's saved model, all in one pass; ``saved`` as from ``model_rows``, over the same features."""
-    models, features = {}, []
-    for r in saved.collect():
-        spec = {k: np.asarray(v) if isinstance(v, list) else v for k, v in json.loads(r["spec"]).items()}
-        models[r["run_id"]], features = [(r["model"], spec, spec)], list(r["features"])
-    return _score(rows, features, models)
+    A run's rows are dealt out in parts by the first of the ``kept`` columns, and a copy
+    of the model goes to each part.  So a task holds one part and one model at a time,
+    however many runs there are and however many rows one of them has.  Rows of runs
+    without a model are left out.
+    """
+    parts = rows.groupBy("run_id").agg(F.ceil(F.count("*") / ROWS_PER_MODEL).alias("_parts")).join(saved.select("run_id"), "run_id")
+    dealt = rows.join(parts, "run_id").withColumn("_part", F.pmod(F.xxhash64(kept[0]), "_parts")).drop("_parts")
+    copies = parts.join(saved, "run_id").select(F.col("run_id").alias("_run"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("_parts") - 1)).alias("_copy"),
+                                                "model", "features", "spec")
+    schema = StructType([*rows.select(*kept).schema.fields, StructField("model", StringType()), StructField("probability", DoubleType())])
+    return dealt.groupBy("run_id", "_part").cogroup(copies.groupBy("_run", "_copy")).applyInArrow(
+        lambda part, models: _scored_part(part, models, list(kept)), schema)
 
 
 def importances(name: str, fit: dict, count: int) -> list[float | None]:
@@ -181,7 +198,8 @@ def train_and_select(split: DataFrame, runs: list[tuple], features: list[str], f
     """
     spark = split.sparkSession
     train, test = (split.where(F.col("split") == s) for s in ("train", "test"))
-    prepared = prepare_runs(train, features, folder, {r[0]: r[3] for r in runs})
+    manifests = {r[0]: r[3] for r in runs}
+    prepared = prepare_runs(train, features, folder, manifests)
     if not prepared:
         return None
     fitted = fit_runs(train.where(F.col("run_id").isin(list(prepared))), features, prepared)
@@ -192,7 +210,7 @@ def train_and_select(split: DataFrame, runs: list[tuple], features: list[str], f
     summary = write_and_read(evaluate.select_best(comparison, known), os.path.join(folder, "winners"))
     sinks.write_run_metadata(summary, os.path.join(folder, "summary"))
     best = {r["run_id"]: r["best_model"] for r in summary.select("run_id", "best_model").collect()}
-    ranked = [(run, f, k + 1, v) for run, name in best.items() for k, (f, v) in enumerate(zip(features, importances(name, fitted[name][run], len(features)))) if prepared[run]["used"][k]]
+    ranked = [(run, f, manifests[run].index(f) + 1, v) for run, name in best.items() for k, (f, v) in enumerate(zip(features, importances(name, fitted[name][run], len(features)))) if prepared[run]["used"][k]]
     ranked = spark.createDataFrame(ranked, "run_id long, feature string, position int, importance double")
     sinks.write_importance(training.cohort_rank(ranked), os.path.join(folder, "importance"))
     saved = write_and_read(model_rows(spark, fitted, features, prepared, best), os.path.join(folder, "models"))

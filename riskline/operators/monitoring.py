@@ -11,6 +11,7 @@ from riskline.functions.running import running_totals
 from riskline.functions.time import utc_date, utc_month
 from riskline.operators import cohort
 from riskline.operators.scoring import FeatureSpec, distinct_requests, inputs_map, model_value
+from riskline.plans.storage import shared_root
 from riskline.spec import FEATURES, LABEL, MISSING_TOKEN
 
 
@@ -79,8 +80,8 @@ def serving_input_drift(clean: DataFrame, requests: DataFrame, spec: FeatureSpec
         F.sum(F.col("value") * F.col("served") / F.col("all_served_rows")).alias("served_mean"), F.max(gap).alias("drift"))
 
 
-def _pending_months(screenings: DataFrame) -> DataFrame:
-    """A row per record and month start at which its current version awaits a biopsy, with that version's features.
+def _pending_versions(screenings: DataFrame) -> DataFrame:
+    """Record versions that await a biopsy, with their features and the ``months`` at whose start they are current.
 
     A version is current from its receipt until the record's next one, so one pass
     over the versions serves all months.
@@ -95,19 +96,21 @@ def _pending_months(screenings: DataFrame) -> DataFrame:
     end = screenings.agg(F.add_months(utc_month(F.max("received_at")), 1).alias("_end"))
     first, last = F.add_months(utc_month("received_at"), 1), F.coalesce(utc_month("_next"), F.col("_end"))
     months = F.when(first <= last, F.sequence(first, last, F.expr("interval 1 month")))
-    return versions.crossJoin(F.broadcast(end)).select("record_id", "received_at", "site_code", "inputs", F.explode(months).alias("month"))
+    versions = versions.crossJoin(F.broadcast(end)).select("record_id", "received_at", "site_code", "inputs", months.alias("months"))
+    return versions.where(F.col("months").isNotNull())
 
 
 def pending_triage(screenings: DataFrame, training_runs: DataFrame, model_params: DataFrame) -> DataFrame:
     """Worklists per month start and site of the records without a biopsy result, riskiest first.
 
     A site's records are scored by its latest logistic model, or by the latest one
-    for all sites where it has none of its own.
+    for all sites where it has none of its own.  A record is scored once, however many
+    months it waits.
     """
     latest = stored_logistic(model_params, training_runs).groupBy("site_code").agg(
         F.max_by(F.struct("run_id", "params"), F.struct("created_at", "run_id")).alias("own"))
     shared = latest.where(F.col("site_code").isNull()).select(F.col("own").alias("shared"))
-    rows = _pending_months(screenings).join(latest.where(F.col("site_code").isNotNull()), "site_code", "left")
+    rows = _pending_versions(screenings).join(latest.where(F.col("site_code").isNotNull()), "site_code", "left")
     rows = rows.join(F.broadcast(shared), F.lit(True), "left").withColumn("run", F.coalesce("own", "shared")).where("run is not null")
 
     def term(z, p):
@@ -115,9 +118,10 @@ def pending_triage(screenings: DataFrame, training_runs: DataFrame, model_params
 
     known = F.forall("run.params", lambda p: p["intercept"].isNotNull())
     intercept = F.when(known, F.element_at("run.params", 1)["intercept"]).cast("double")
-    scored = rows.select("month", "record_id", "site_code", "received_at", "run.run_id",
+    scored = rows.select("months", "record_id", "site_code", "received_at", "run.run_id",
                          (1 / (1 + F.exp(-F.aggregate("run.params", intercept, term)))).alias("probability"))
-    scored = scored.withColumns({"_p": round_half_even(F.col("probability")), "_one": F.lit(1)})
+    shared_root(screenings.sparkSession)
+    scored = scored.checkpoint().withColumns({"_p": round_half_even(F.col("probability")), "_one": F.lit(1), "month": F.explode("months")}).drop("months")
     part = F.coalesce(F.floor((1 - F.col("_p")) * 100), F.lit(101))
     ranked = running_totals(scored, ["month", "site_code"], part, [F.desc_nulls_last("_p"), "received_at", "record_id"], {"rank": "_one"})
     return ranked.select("month", "record_id", "site_code", "received_at", "run_id", "probability", F.col("rank").cast("int").alias("rank"))

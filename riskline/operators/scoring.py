@@ -297,35 +297,22 @@ MODEL_SCORED_SCHEMA = ("request_id long, run_id long, site_code string, model st
                        "recommendation string, violations array<string>")
 
 
-def manifest_violations(df: DataFrame, spec: FeatureSpec, features: list[str]) -> Column:
-    """Manifest features (in order) whose model-ready value breaks the catalog bounds."""
-    checks = []
-    for f in features:
-        if f in bounded_numbers(spec):
-            lo, hi, whole = spec.bounds[f]
-            bad = violation_reason(model_value(df, spec, f), lo, hi, whole).isNotNull()
-            checks.append(F.when(bad, F.lit(f)))
-    if not checks:
-        return F.array().cast("array<string>")
-    return F.array_compact(F.array(*checks))
-
-
-def score_with_model(requests: DataFrame, model, features: list[str], family: str, band_messages: DataFrame,
-                     spec: FeatureSpec, high: float = HIGH_CUT) -> DataFrame:
-    """Score de-duplicated requests with a fitted pipeline over the given manifest."""
-    from riskline.operators.models import positive_class
-    ready = requests.select(
-        "request_id", "run_id", "site_code",
-        F.coalesce(F.col("threshold"), F.lit(DEFAULT_THRESHOLD)).alias("selected_threshold"),
-        manifest_violations(requests, spec, features).alias("violations"),
-        *[model_value(requests, spec, f).alias(f) for f in features])
-    out = model.transform(ready)
-    out = out.select(
-        "request_id", "run_id", "site_code", F.lit(family).alias("model"),
-        positive_class(out).alias("probability"), "selected_threshold", "violations")
-    out = out.withColumn("risk_probability", round_half_even(F.col("probability"), 4)) \
+def saved_model_inputs(requests: DataFrame, manifests: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """De-duplicated requests of the runs in ``manifests`` (run_id, manifest), ready for the runs' saved models.
+
+    Gives the value of every catalog feature, the threshold to use, and the features of
+    the run's manifest whose values break their bounds.
+    """
+    r = requests.join(manifests, "run_id")
+    r = r.withColumn("_in", inputs_map(r, spec))
+    listed = F.transform("manifest", lambda f: F.struct(f.alias("feature")))
+    return r.select("request_id", "run_id", "site_code", F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD)).alias("selected_threshold"),
+                    _violations(listed, F.col("_in"), spec).alias("violations"), *[model_value(r, spec, f).alias(f) for f in spec.features])
+
+
+def with_risk_band(scored: DataFrame, band_messages: DataFrame, high: float = HIGH_CUT) -> DataFrame:
+    """Requests scored by saved models with their rounded risk, band and advice, as ``MODEL_SCORED_SCHEMA`` states."""
+    out = scored.withColumn("risk_probability", round_half_even(F.col("probability"), 4)) \
         .withColumn("risk_category", band_of("probability", "selected_threshold", high))
     msgs = F.broadcast(band_messages.select(F.col("band").alias("risk_category"), "severity", "recommendation"))
-    return out.join(msgs, "risk_category", "left").select(
-        "request_id", "run_id", "site_code", "model", "probability", "risk_probability", "selected_threshold",
-        "risk_category", "severity", "recommendation", "violations")
+    return out.join(msgs, "risk_category", "left").select(*(c.split()[0] for c in MODEL_SCORED_SCHEMA.split(", ")))

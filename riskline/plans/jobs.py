@@ -8,7 +8,6 @@ read back.
 from __future__ import annotations
 
 import os
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -364,19 +363,17 @@ def request_outcome_review(spark, base_dir):
 
 def prediction_export(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export scored requests with their model inputs as CSV folders per run; return them read back."""
-    spec = _spec(spark, base_dir)
+    spec, root = _spec(spark, base_dir), run_dir(spark, "prediction_export", out_dir)
     req = scoring.distinct_requests(_t(spark, base_dir, "score_requests"))
-    runs = _t(spark, base_dir, "training_runs")
+    manifests = scoring.run_manifests(_t(spark, base_dir, "training_runs"), spec).dropDuplicates(["run_id"]).collect()
+    layouts = {m: k for k, m in enumerate(dict.fromkeys(tuple(r["manifest"]) for r in manifests))}
+    of_run = spark.createDataFrame([(r["run_id"], layouts[tuple(r["manifest"])]) for r in manifests], "run_id long, layout int")
     scored = scored_requests(spark, base_dir).select(
         "request_id", "risk_probability", "selected_threshold", "risk_category", "recommendation")
-    with_m = scoring.with_manifest(req, runs, spec)
-    wide = with_m.select("request_id", "run_id", "manifest",
-                         *[scoring.model_value(with_m, spec, f).alias(f) for f in spec.features]).join(scored, "request_id")
-    manifests = [list(r["manifest"]) for r in
-                 scoring.run_manifests(runs, spec).select("manifest").distinct().collect()]
-    path = os.path.join(run_dir(spark, "prediction_export", out_dir), "predictions")
-    sinks.write_predictions(wide, manifests, path)
-    return sinks.read_predictions(spark, path)
+    inputs = req.select("request_id", "run_id", *[scoring.model_value(req, spec, f).alias(f) for f in spec.features])
+    stored = write_and_read(inputs.join(scored, "request_id").join(of_run, "run_id"), os.path.join(root, "scored"), ["layout"])
+    sinks.write_predictions(stored, {k: list(m) for m, k in layouts.items()}, os.path.join(root, "predictions"))
+    return sinks.read_predictions(spark, os.path.join(root, "predictions"))
 
 
 # ---------------------------------------------------------------- model fitting and training
@@ -498,32 +495,14 @@ def _run_configs(spark, base_dir) -> tuple[list, list[tuple[int, str]]]:
     return configs, rejected
 
 
-def _train_many(spark, clean, configs, root, run_parallelism: int = 2):
-    """Train every configuration; returns (outcomes, rejected) with rejected = [(run_id, reason)]."""
-    from riskline.operators import training
-    clean = clean.checkpoint(eager=True)
-
-    def one(cfg):
-        try:
-            return training.train_run(spark, clean, cfg, root), None
-        except ValueError as e:
-            return None, (cfg.run_id, str(e))
-
-    with ThreadPoolExecutor(max_workers=max(1, run_parallelism)) as pool:
-        results = list(pool.map(one, configs))
-    return [o for o, _ in results if o is not None], [r for _, r in results if r is not None]
-
-
-def train_runs(spark: SparkSession, base_dir: str, out_dir: str | None = None):
-    """Train every training run; returns (results frame, outcomes, output folder)."""
-    from riskline.operators import training
+def train_runs(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> tuple[DataFrame, DataFrame, str]:
+    """Train every training run, all together; returns (a row per trained run, the saved winners, the output folder)."""
+    from riskline.operators.run_training import REJECTED, train_configured
     root = run_dir(spark, "train_select_run", out_dir)
-    configs, rejected = _run_configs(spark, base_dir)
-    outcomes, failed = _train_many(spark, clean_cohort(spark, base_dir), configs, root)
-    spark.createDataFrame(rejected + failed, "run_id long, reason string").write.mode("errorifexists") \
-        .parquet(os.path.join(root, "rejected"))
-    results = training.results_frame(spark, [o.summary for o in outcomes])
-    return write_and_read(results, os.path.join(root, "results")), outcomes, root
+    configs, unfit = _run_configs(spark, base_dir)
+    results, saved, rejected = train_configured(spark, clean_cohort(spark, base_dir), configs, _catalog_features(spark, base_dir)[0], root)
+    write_and_read(rejected.unionByName(spark.createDataFrame(unfit, REJECTED)), os.path.join(root, "rejected"))
+    return results, saved, root
 
 
 def train_select_run(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -533,13 +512,12 @@ def train_select_run(spark: SparkSession, base_dir: str, out_dir: str | None = N
 
 def train_model_comparison(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per run, model and threshold: holdout metrics of the five freshly fitted families."""
-    _, outcomes, root = train_runs(spark, base_dir, out_dir)
-    paths = [os.path.join(os.path.dirname(o.comparison_path), "comparison_table") for o in outcomes]
-    if not paths:
+    results, _, root = train_runs(spark, base_dir, out_dir)
+    if results.isEmpty():
         return spark.createDataFrame([], "run_id long, model string, model_order int, threshold double, "
                                          "accuracy double, precision double, recall double, f1 double, "
                                          "tn long, fp long, fn long, tp long")
-    return spark.read.parquet(*paths).select(*evaluate.COMPARISON_COLUMNS)
+    return spark.read.parquet(os.path.join(root, "comparison_table")).select(*evaluate.COMPARISON_COLUMNS)
 
 
 def per_site_training(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -566,25 +544,15 @@ def model_roundtrip(spark: SparkSession, base_dir: str, out_dir: str | None = No
 
 
 def score_with_winner_model(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Score requests with their run's saved winning model, whatever its family; band, advice, violations."""
-    from riskline.operators import training
-    _, outcomes, _ = train_runs(spark, base_dir, out_dir)
-    spec = _spec(spark, base_dir)
-    req = scoring.distinct_requests(_t(spark, base_dir, "score_requests"))
-    status = _t(spark, base_dir, "training_runs").select("run_id", "status")
-    req = req.join(status.where(F.col("status") == "completed").select("run_id"), "run_id")
-    msgs = _t(spark, base_dir, "band_messages")
-    parts = []
-    for o in outcomes:
-        model = training.load_model(o.model_path)
-        parts.append(scoring.score_with_model(req.where(F.col("run_id") == o.summary["run_id"]), model,
-                                              o.summary["features"], o.summary["best_model"], msgs, spec))
-    if not parts:
-        return spark.createDataFrame([], scoring.MODEL_SCORED_SCHEMA)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Score requests of completed runs with their run's saved winning model, whatever its family; band, advice, violations."""
+    from riskline.operators.joint_training import score_runs
+    results, saved, root = train_runs(spark, base_dir, out_dir)
+    completed = _t(spark, base_dir, "training_runs").where(F.col("status") == "completed").select("run_id")
+    manifests = results.join(completed, "run_id", "left_semi").select("run_id", F.col("features").alias("manifest"))
+    requests = scoring.distinct_requests(_t(spark, base_dir, "score_requests"))
+    ready = write_and_read(scoring.saved_model_inputs(requests, manifests, _spec(spark, base_dir)), os.path.join(root, "requests"))
+    scored = score_runs(ready, saved, ("request_id", "run_id", "site_code", "selected_threshold", "violations"))
+    return scoring.with_risk_band(scored, _t(spark, base_dir, "band_messages"))
 
 
 def fill_value_drift(spark: SparkSession, base_dir: str) -> DataFrame:
