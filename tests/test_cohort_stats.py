@@ -66,3 +66,17 @@ def test_medians_scale_and_weights(spark):
     assert abs(center - 2.5) < 1e-12 and abs(scale - 1.118034) < 1e-6
     w = {r.label: r.weight for r in cohort.balanced_weights(clean).where(F.col("site_code") == "S1").collect()}
     assert w == {0: 0.625, 1: 2.5}
+
+
+def test_approximate_medians_stay_within_one_percent_of_the_middle_rank(spark):
+    rows = [("A" if i % 3 else "B", float((i * 7919) % 5003), None if i % 10 else 1.0, None) for i in range(6000)]
+    clean = spark.createDataFrame(rows, "site_code string, a double, b double, c double")
+    found = {(r.site_code, r.feature): r for r in cohort.approx_feature_medians(clean, ["a", "b", "c"]).where("site_code is not null").collect()}
+    assert len(found) == 6
+    for site in "AB":
+        values = sorted(r[1] for r in rows if r[0] == site)
+        r = found[site, "a"]
+        low, high = sum(v < r.median for v in values), sum(v <= r.median for v in values)
+        assert r.present == len(values) and r.median in values
+        assert low - 0.01 * len(values) <= len(values) / 2 <= high + 0.01 * len(values)
+        assert found[site, "b"].median == 1.0 and (found[site, "c"].median, found[site, "c"].present) == (0.0, 0)
