@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 
 from riskline.operators import joint_training, models, run_linear, run_trees
+from riskline.operators.run_sums import by_run
 
 FEATURES = ["a", "b", "c"]
 
@@ -100,3 +101,29 @@ def test_kernel_svm_separates_rings(prepared_rows):
     rows = given["linear"].where("run_id = 2").collect()
     p = joint_training.probabilities("svm", fitted[2], own, np.array([r.x for r in rows]))
     assert ((p > 0.5) == np.array([r.label == 1 for r in rows])).mean() > 0.85
+
+
+def test_a_large_run_gets_no_more_tasks_than_run_side_by_side(spark):
+    rows = spark.range(100).selectExpr("0 as run_id", "id as record_id")
+    assert by_run(rows, 3_000_000).rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+
+
+def test_inputs_that_share_a_code_are_counted_apart():
+    rng = np.random.default_rng(4)
+    cuts = np.full((5, run_trees.BINS), np.inf)
+    for k, bins in enumerate((2, 30, 3, 2, 1)):
+        cuts[k, :bins] = np.arange(bins)
+    x, label = np.column_stack([rng.integers(0, b, 500) for b in (2, 30, 3, 2, 1)]).astype(float), rng.integers(0, 2, 500).astype(np.uint8)
+    codes = run_trees.Codes({"used": np.ones(5, bool), "cuts": cuts})
+    assert len(codes.spread) < 5
+    forest = run_trees.Forest.planted(1, 2, 5)
+    forest.feature[0, :3], forest.cut[0, 0] = (1, run_trees.OPEN, run_trees.OPEN), 11
+    block = run_trees.Block(np.arange(500), label, codes.of(x, cuts), np.zeros(500))
+    cells, sums = run_trees.count_cells([block], forest, 0, 1, run_trees.Growth(run_trees.purity, 2, 1), codes, None)
+    found = np.zeros(4 * codes.width)
+    found[cells] = sums
+    for node, inside in enumerate((x[:, 1] <= 11, x[:, 1] > 11)):
+        for side in (0, 1):
+            for k in range(5):
+                own = found.reshape(2, 2, -1)[node, side, codes.first[k]:codes.first[k] + codes.bins[k]]
+                assert own.tolist() == np.bincount(x[inside & (label == side), k].astype(int), minlength=codes.bins[k]).tolist()
