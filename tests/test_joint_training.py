@@ -127,3 +127,46 @@ def test_inputs_that_share_a_code_are_counted_apart():
             for k in range(5):
                 own = found.reshape(2, 2, -1)[node, side, codes.first[k]:codes.first[k] + codes.bins[k]]
                 assert own.tolist() == np.bincount(x[inside & (label == side), k].astype(int), minlength=codes.bins[k]).tolist()
+
+
+def test_rows_take_the_way_that_their_tree_shows():
+    rng, depth = np.random.default_rng(6), 8
+    cuts = np.tile(np.arange(run_trees.BINS, dtype=float), (4, 1))
+    x = rng.integers(0, run_trees.BINS, (400, 4)).astype(float)
+    codes = run_trees.Codes({"used": np.ones(4, bool), "cuts": cuts})
+    forest = run_trees.Forest.planted(2, depth, 4)
+    forest.feature[:], forest.cut[:] = rng.integers(-1, 4, forest.feature.shape), rng.integers(5, 25, forest.cut.shape)
+    columns = run_trees.Block(np.arange(400), np.zeros(400), codes.of(x, cuts), np.zeros(400)).columns()
+    for levels in (0, 1, 5, 8):
+        rules = forest.rules(codes, levels)
+        for tree in (0, 1):
+            found = []
+            for row in x:
+                node = 0
+                for _ in range(levels):
+                    feature = forest.feature[tree, node]
+                    node = 2 * node + 1 + int(feature >= 0 and row[feature] > forest.cut[tree, node])
+                found.append(node - 2 ** levels + 1)
+            assert rules.places(columns, tree).tolist() == found
+
+
+def test_only_the_smaller_children_of_forests_are_counted(prepared_rows, monkeypatch):
+    _, given = prepared_rows([cohort(1, 90)])
+    count = run_trees.count_cells
+
+    def watched(blocks, forest, first, level, growth, codes, measures, fewer=None):
+        assert fewer is not None
+        below = fewer[:, 2 ** level - 1:2 ** (level + 1) - 1]
+        assert level == 0 or not (below[:, ::2] & below[:, 1::2]).any()
+        return count(blocks, forest, first, level, growth, codes, measures, fewer)
+
+    monkeypatch.setattr(run_trees, "count_cells", watched)
+    fitted = run_trees.fit_forests(given["trees"].coalesce(1), given["prepared"], True, trees=12, depth=4)
+    monkeypatch.undo()
+    rows = given["linear"].collect()
+    x, y = np.array([r.x for r in rows]), np.array([r.label for r in rows])
+    weight = np.where(y == 1, given["prepared"][1]["weights"][1], given["prepared"][1]["weights"][0])
+    for values in run_trees.tree_values(x, fitted[1], 4):  # a leaf's value is the share of its own rows
+        for value in np.unique(values):
+            inside = values == value
+            assert abs((weight * y)[inside].sum() / weight[inside].sum() - value) < 1e-9
