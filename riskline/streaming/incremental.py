@@ -22,10 +22,10 @@ WHOLE_EVERY = 8
 LEDGER = "batch_id string, rows long, digest decimal(38,0)"
 
 
-def current_table(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    """The latest version of every record applied so far; None before the first run."""
-    root = os.path.join(out_dir, "current")
-    done = tables.versions(spark, root)
+def current_table(spark: SparkSession, out_dir: str, before: int | None = None, name: str = "current") -> DataFrame | None:
+    """The latest version of every record applied so far, or by deltas older than ``before``; None without any."""
+    root = os.path.join(out_dir, name)
+    done = [v for v in tables.versions(spark, root) if before is None or v < before]
     whole = max((v for v in done if v % WHOLE_EVERY == 0), default=0)
     parts = [os.path.join(root, f"v={v}") for v in done if v >= whole]
     return intake.current_versions(spark.read.parquet(*parts)) if parts else None

@@ -108,3 +108,21 @@ def test_intake_is_merged_in_several_steps_and_changed_batches_again(spark, tmp_
     assert len(tables.versions(spark, f"{out}/current")) == len(first) + 1
     upsert_new_batches(df, out)
     assert len(tables.versions(spark, f"{out}/current")) == len(first) + 1
+
+
+def test_cleaning_stream_writes_only_what_arrives_and_moves_records(spark, tmp_path):
+    from riskline.spec import FEATURES
+    schema = "record_id long, patient_id long, site_code string, visit_date date, received_at timestamp, batch_id string, line_no int, biopsy string, " + ", ".join(f"{f} string" for f in FEATURES)
+
+    def row(record, day, biopsy):
+        return (record, record, " a-01", dt.date(2025, 1, 1), dt.datetime(2025, 1, 1) + dt.timedelta(days=day), f"file-{day}", 1, biopsy, *["7"] * len(FEATURES))
+
+    steps = [[row(k, 0, "?") for k in range(5)], [row(1, 1, "1"), row(2, 1, "0")], [row(2, 2, "NA")], *[[row(9, day, "0")] for day in range(3, 10)]]
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    for rows in steps:
+        _land(spark, rows, schema, landing)
+        clean = streams.stream_intake_clean(spark.readStream.schema(schema).parquet(landing), out)
+    every = spark.createDataFrame(sum(steps, []), schema)
+    assert sorted(clean.collect()) == sorted(intake.intake_clean(every).collect())
+    assert sorted(streams.intake_quarantine(spark, out).collect()) == sorted(intake.intake_quarantine(every).collect())
+    assert [tables.read_version(spark, f"{out}/tables/clean", v).count() for v in (0, 1, 2, 8)] == [5, 2, 1, 6]
