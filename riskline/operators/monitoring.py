@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from riskline.functions.joins import join_null_safe
 from riskline.functions.parsing import clean_site, parse_number, trim_spaces
+from riskline.functions.quantiles import exact_median
 from riskline.functions.rounding import round_half_even
 from riskline.functions.running import running_totals
 from riskline.functions.time import utc_date, utc_month
@@ -56,12 +57,15 @@ def _with_all_sites(counts: DataFrame) -> DataFrame:
 def serving_input_drift(clean: DataFrame, requests: DataFrame, spec: FeatureSpec) -> DataFrame:
     """Per site (null for all) and feature: the largest gap between the cumulative shares of trained and served values.
 
-    Both sides collapse to counts per distinct value before they meet.
+    Both sides collapse to counts per distinct value before they meet.  The cohort is
+    read once: its medians come from the same counts.
     """
     keys = ["site_code", "feature"]
-    trained = _with_all_sites(cohort.unpivot_features(clean).groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("rows")))
-    medians = cohort.feature_medians(clean).select(*keys, "median")
-    trained = join_null_safe(trained, medians, keys).select(*keys, F.coalesce("value", "median").alias("value"), "rows")
+    shared_root(clean.sparkSession)
+    trained = _with_all_sites(cohort.unpivot_features(clean).groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("rows")).checkpoint())
+    known = trained.where("value is not null").select(*keys, F.col("value").alias("_v"), F.col("rows").alias("_c"))
+    medians = exact_median(known, keys, "value", histogram=True).select(*keys, "median")
+    trained = join_null_safe(trained, medians, keys, "left").select(*keys, F.coalesce("value", "median", F.lit(0.0)).alias("value"), "rows")
     r = distinct_requests(requests)
     r = r.withColumns({f: F.when(~F.isnan(f), F.col(f)) for f in spec.numbers if f in r.columns})
     served = r.select(clean_site("site_code").alias("site_code"), *[model_value(r, spec, f).alias(f) for f in spec.features])

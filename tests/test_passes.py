@@ -33,3 +33,31 @@ def test_rebuilt_scores_are_made_in_many_tasks(spark, monkeypatch):
     got = {(r.label, r.probability): r["count"] for r in rebuilt.groupBy("label", "probability").count().collect()}
     assert got == {(0, 0.5): 100, (0, 0.3): 200, (0, 0.0): 600, (1, 0.5): 200, (1, 0.3): 200, (1, 0.0): 100}
     assert rebuilt.select("label", "record_id").distinct().count() == 1400
+
+
+@pytest.fixture
+def counted(spark):
+    """A small cohort, and how many of its rows were read so far."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def passed(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    rows = spark.createDataFrame([("A" if k % 2 else "B", float(k), None) for k in range(20)], "site_code string, age double, dx double")
+    return rows.withColumns({f: F.lit(1.0) for f in FEATURES if f not in ("age", "dx")}), passed, seen
+
+
+def test_approximate_medians_read_the_cohort_once(counted):
+    rows, passed, seen = counted
+    got = {(r.site_code, r.feature): (r.median, r.present) for r in cohort.approx_feature_medians(rows.mapInArrow(passed, rows.schema)).collect()}
+    assert seen.value == 20 and len(got) == 3 * len(FEATURES)
+    assert got[None, "age"] == (9.0, 20) and got["A", "age"] == (9.0, 10) and got["B", "dx"] == (0.0, 0)
+
+
+def test_input_drift_reads_the_cohort_once(spark, small_dir, counted, monkeypatch):
+    _, passed, seen = counted
+    clean = jobs.clean_cohort(spark, small_dir).select("site_code", *FEATURES).cache()
+    monkeypatch.setattr(jobs, "clean_cohort", lambda *_: clean.mapInArrow(passed, clean.schema))
+    assert jobs.serving_input_drift(spark, small_dir).count() > 0 and seen.value == clean.count()
