@@ -24,6 +24,13 @@ def _plan(df):
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_corrections_are_found_without_collecting_versions(spark):
+    rows = [_received(1, 0, "30"), _received(1, 0, "30"), _received(1, 5, "31"), _received(1, 5, "31"), _received(1, 9, "31"), _received(2, 0, "40")]
+    found = intake.correction_audit(spark.createDataFrame(rows, SCREENINGS).repartition(3))
+    assert [(r.record_id, r.received_at.day, r.feature, r.old_value, r.new_value) for r in found.collect()] == [(1, 6, "age", 30.0, 31.0)]
+    assert "Aggregate" not in _plan(found)
+
+
 def test_rebuilt_scores_are_made_in_many_tasks(spark, monkeypatch):
     counts = spark.createDataFrame([(1, "svm", 3, t, 900 - fp, fp, 500 - tp, tp) for t, fp, tp in ((0.3, 300, 400), (0.5, 100, 200))],
                                    "run_id long, model string, model_order int, threshold double, tn long, fp long, fn long, tp long").coalesce(1)
