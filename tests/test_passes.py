@@ -24,6 +24,14 @@ def _plan(df):
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_quarantine_leaves_out_the_features(spark, tmp_path):
+    spark.createDataFrame([_received(1, 0, "30", "?"), _received(2, 0, "31")], SCREENINGS).write.parquet(str(tmp_path / "in"))
+    found = intake.intake_quarantine(spark.read.parquet(str(tmp_path / "in")))
+    assert [r.record_id for r in found.collect()] == [1]
+    aggregated = [line for line in _plan(found).splitlines() if "Aggregate" in line]
+    assert aggregated and not any("smokes" in line for line in aggregated)
+
+
 def test_corrections_are_found_without_collecting_versions(spark):
     rows = [_received(1, 0, "30"), _received(1, 0, "30"), _received(1, 5, "31"), _received(1, 5, "31"), _received(1, 9, "31"), _received(2, 0, "40")]
     found = intake.correction_audit(spark.createDataFrame(rows, SCREENINGS).repartition(3))
