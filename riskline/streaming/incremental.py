@@ -22,13 +22,19 @@ WHOLE_EVERY = 8
 LEDGER = "batch_id string, rows long, digest decimal(38,0)"
 
 
-def current_table(spark: SparkSession, out_dir: str, before: int | None = None, name: str = "current") -> DataFrame | None:
-    """The latest version of every record applied so far, or by deltas older than ``before``; None without any."""
+def deltas(spark: SparkSession, out_dir: str, before: int | None = None, name: str = "current") -> DataFrame | None:
+    """The rows of all deltas that count, or of those older than ``before``; None without any."""
     root = os.path.join(out_dir, name)
     done = [v for v in tables.versions(spark, root) if before is None or v < before]
     whole = max((v for v in done if v % WHOLE_EVERY == 0), default=0)
     parts = [os.path.join(root, f"v={v}") for v in done if v >= whole]
-    return intake.current_versions(spark.read.parquet(*parts)) if parts else None
+    return spark.read.parquet(*parts) if parts else None
+
+
+def current_table(spark: SparkSession, out_dir: str, name: str = "current") -> DataFrame | None:
+    """The latest version of every record applied so far; None without any."""
+    rows = deltas(spark, out_dir, name=name)
+    return None if rows is None else intake.current_versions(rows)
 
 
 def upsert_new_batches(screenings: DataFrame, out_dir: str) -> DataFrame:
@@ -37,19 +43,19 @@ def upsert_new_batches(screenings: DataFrame, out_dir: str) -> DataFrame:
     A batch that has gained rows, or whose rows have changed, is applied again as a whole.
     """
     spark = screenings.sparkSession
-    root, ledger = os.path.join(out_dir, "current"), os.path.join(out_dir, "rows-applied")
+    root, ledger, found = (os.path.join(out_dir, name) for name in ("current", "rows-applied", "batches-found"))
     applied = tables.read_ledger(spark, ledger, LEDGER).withColumnRenamed("batch_id", "_b")
     digest = F.sum(F.xxhash64(*screenings.columns).cast("decimal(20,0)")).cast("decimal(38,0)").alias("digest")
     counts = screenings.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows"), digest)
     seen = F.col("batch_id").eqNullSafe(F.col("_b")) & (counts["rows"] == applied["rows"]) & (counts["digest"] == applied["digest"])
     version = max([-1, *tables.versions(spark, ledger)]) + 1
-    fresh = counts.join(applied, seen, "left_anti").checkpoint(eager=True)
+    # Read back, their size is known: a short list goes to the rows, which then aren't shuffled to meet it.
+    tables.write_version(counts.join(applied, seen, "left_anti"), found, version)
+    fresh = tables.read_version(spark, found, version)
     if not fresh.isEmpty():
         wanted = fresh.select(F.col("batch_id").alias("_b"))
         rows = screenings.join(wanted, F.col("batch_id").eqNullSafe(F.col("_b")), "left_semi")
-        before = current_table(spark, out_dir) if version % WHOLE_EVERY == 0 else None
-        if before is not None:  # fixed first: this run may write to a delta that it reads
-            before = before.checkpoint(eager=True)
+        before = deltas(spark, out_dir, version) if version % WHOLE_EVERY == 0 else None
         tables.write_version(intake.merge_latest(before, rows), root, version)
         tables.write_version(fresh, ledger, version)
     current = current_table(spark, out_dir)

@@ -71,6 +71,18 @@ def test_approximate_medians_read_the_cohort_once(counted):
     assert got[None, "age"] == (9.0, 20) and got["A", "age"] == (9.0, 10) and got["B", "dx"] == (0.0, 0)
 
 
+def test_upsert_makes_no_second_copy_of_the_table(spark, tmp_path, monkeypatch):
+    df = spark.createDataFrame([_received(k % 4, k, str(k)) for k in range(10)], SCREENINGS)
+
+    def refuse(*_, **__):
+        raise AssertionError("the table was copied")
+
+    monkeypatch.setattr(type(df), "checkpoint", refuse)
+    for k in range(10):
+        got = upsert_new_batches(df.where(f"batch_id <= 'file-{k}'"), str(tmp_path / "upsert"))
+    assert sorted(got.collect()) == sorted(intake.current_versions(df).select(*df.columns).collect())
+
+
 def test_input_drift_reads_the_cohort_once(spark, small_dir, counted, monkeypatch):
     _, passed, seen = counted
     clean = jobs.clean_cohort(spark, small_dir).select("site_code", *FEATURES).cache()
