@@ -150,6 +150,29 @@ def test_rows_take_the_way_that_their_tree_shows():
             assert rules.places(columns, tree).tolist() == found
 
 
+def test_only_rows_in_counted_nodes_are_led_through_a_tree(monkeypatch):
+    rng, level = np.random.default_rng(8), 3
+    cuts = np.tile(np.arange(run_trees.BINS, dtype=float), (4, 1))
+    x, label = rng.integers(0, run_trees.BINS, (700, 4)).astype(float), rng.integers(0, 2, 700).astype(np.uint8)
+    codes = run_trees.Codes({"used": np.ones(4, bool), "cuts": cuts})
+    forest = run_trees.Forest.planted(3, level + 1, 4)
+    forest.feature[:, :7], forest.cut[:, :7] = rng.integers(0, 4, (3, 7)), rng.integers(5, 25, (3, 7))
+    forest.feature[:, 7:15] = run_trees.OPEN
+    counted = np.zeros(forest.feature.shape, bool)
+    counted[:, [8, 9, 14]] = True
+    blocks = [run_trees.Block(np.arange(k, k + 350), label[k:k + 350], codes.of(x[k:k + 350], cuts), np.zeros(350)) for k in (0, 350)]
+    inside = 0
+    for tree in range(3):
+        node = np.zeros(700, int)
+        for _ in range(level):
+            node = 2 * node + 1 + (x[np.arange(700), forest.feature[tree, node]] > forest.cut[tree, node])
+        inside += counted[tree, node].sum()
+    led, places = [], run_trees.Rules.places
+    monkeypatch.setattr(run_trees.Rules, "places", lambda self, columns, tree: led.append(columns.shape[1]) or places(self, columns, tree))
+    _, sums = run_trees.count_cells(blocks, forest, 0, level, run_trees.Growth(run_trees.purity, level + 1, 1), codes, None, counted)
+    assert sum(led) == inside and sums.sum() == inside * 4
+
+
 def test_only_the_smaller_children_of_forests_are_counted(prepared_rows, monkeypatch):
     _, given = prepared_rows([cohort(1, 90)])
     count = run_trees.count_cells
