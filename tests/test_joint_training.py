@@ -103,6 +103,14 @@ def test_kernel_svm_separates_rings(prepared_rows):
     assert ((p > 0.5) == np.array([r.label == 1 for r in rows])).mean() > 0.85
 
 
+def test_random_features_are_not_made_again_to_calibrate(prepared_rows, monkeypatch):
+    _, given = prepared_rows([cohort(1, 60), cohort(2, 90, ring=True)])
+    columns, newton = [], run_linear.newton
+    monkeypatch.setattr(run_linear, "newton", lambda rows, *args, **settings: columns.append(rows.columns) or newton(rows, *args, **settings))
+    run_linear.fit_svm(given["linear"], given["prepared"])
+    assert columns[-1] == ["run_id", "label", "margin"]
+
+
 def test_a_large_run_gets_no_more_tasks_than_run_side_by_side(spark):
     rows = spark.range(100).selectExpr("0 as run_id", "id as record_id")
     assert by_run(rows, 3_000_000).rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
